@@ -88,21 +88,32 @@ def run_cast_string(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the jobs above, over a ``listings`` view.
 _WS = r"[ \t\n\x0B\f\r]"
 
-PARSE_INT_SQL = rf"""
-SELECT raw,
-    CASE WHEN regexp_full_match(t, '{_WS}*([+-]?)(\d*)(\.\d*)?{_WS}*') AND regexp_matches(t, '\d')
-         THEN TRY_CAST(regexp_extract(t, '^{_WS}*([+-]?)', 1)
-              || coalesce(nullif(regexp_extract(t, '^{_WS}*[+-]?(\d*)', 1), ''), '0') AS INTEGER)
-    END AS votes
-FROM (SELECT raw, replace(raw, ',', '') AS t FROM (SELECT DISTINCT votes AS raw FROM listings))
+_WS_CHARS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
+def parse_int_sql(expr: str) -> str:
+    """DuckDB expression equal to :func:`functions.text.parse_int`."""
+    t = f"replace({expr}, ',', '')"
+    return (f"CASE WHEN regexp_full_match({t}, '{_WS}*([+-]?)(\\d*)(\\.\\d*)?{_WS}*') "
+            f"AND regexp_matches({t}, '\\d') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^{_WS}*([+-]?)', 1) || "
+            f"coalesce(nullif(regexp_extract({t}, '^{_WS}*[+-]?(\\d*)', 1), ''), '0') AS INTEGER) END")
+
+
+def parse_float_sql(expr: str) -> str:
+    """DuckDB expression equal to :func:`functions.text.parse_float`."""
+    t = f"replace({expr}, ',', '')"
+    return (f"CASE WHEN regexp_full_match({t}, "
+            f"'{_WS}*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?{_WS}*') "
+            f"THEN TRY_CAST(trim({t}, {_WS_CHARS}) AS FLOAT) END")
+
+
+PARSE_INT_SQL = f"""
+SELECT raw, {parse_int_sql('raw')} AS votes FROM (SELECT DISTINCT votes AS raw FROM listings)
 """
 
-PARSE_FLOAT_SQL = rf"""
-SELECT raw,
-    CASE WHEN regexp_full_match(t, '{_WS}*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?{_WS}*')
-         THEN TRY_CAST(trim(t, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS FLOAT)
-    END AS rating
-FROM (SELECT raw, replace(raw, ',', '') AS t FROM (SELECT DISTINCT rating AS raw FROM listings))
+PARSE_FLOAT_SQL = f"""
+SELECT raw, {parse_float_sql('raw')} AS rating FROM (SELECT DISTINCT rating AS raw FROM listings)
 """
 
 STRIP_TEXT_SQL = r"""
