@@ -8,6 +8,7 @@ the results depend on the session's ANSI (strict cast) setting.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -136,12 +137,18 @@ def cast_list(c: Column | str) -> Column:
     return split_list(blank_to_null(names))
 
 
+def _casefold(values: pd.Series) -> pd.Series:
+    return values.str.casefold()
+
+
 def fold_name(c: Column | str) -> Column:
     """Comparison key for names typed with different case or spacing.
 
     Every run of Unicode whitespace, no-break spaces included, becomes one
-    space and outer spaces go. Case is folded by upper- then lower-casing,
-    which maps e.g. ``'ß'`` and ``'SS'`` to the same key.
+    space and outer spaces go (JVM built-ins); then full Unicode case
+    folding, so ``'ß'`` and ``'SS'`` meet. Spark has no built-in case fold,
+    so that one step is an Arrow-batched pandas UDF; callers apply it to
+    distinct names, after grouping, not to every raw row.
     """
     spaced = F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " "))
-    return F.lower(F.upper(spaced))
+    return F.pandas_udf(_casefold, "string")(spaced)
