@@ -186,23 +186,31 @@ def heavy_hitter_stars(clean: DataFrame, k: int = 20) -> DataFrame:
     Counts are exact (a partially aggregated group-by); the top ``k`` is a
     per-task top-k merged on one task, so only ``k`` rows per task move.
     """
-    counts = (_per_member(_titled(clean), "star", "star").groupBy("star")
+    counts = (_per_member(_titled(clean), "star", "__s").groupBy(F.col("__s").alias("star"))
               .agg(F.count(F.lit(1)).cast("double").alias("movies")))
     return counts.orderBy(F.desc("movies"), F.asc("star")).limit(k)
 
 
-def approx_distinct_stars_per_genre(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct stars per genre (HyperLogLog++, ``rsd`` error)."""
-    per_genre = _per_member(clean, "genre", "genre").select(
-        "genre", F.when(_has_title(), F.col("star")).alias("__stars"))
+def approx_distinct_stars_per_genre(clean: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct stars per genre with a mergeable HLL sketch.
+
+    Uses Spark's DataSketches HLL (``hll_sketch_agg``), whose small sets
+    are kept as exact coupon lists and large ones as ``2**lg_k`` registers
+    (about 0.8% relative error at 14). Sketches merge map-side, so a genre
+    holding most movies sends one sketch per task.
+    """
+    per_genre = _per_member(clean, "genre", "__g").select(
+        F.col("__g").alias("genre"), F.when(_has_title(), F.col("star")).alias("__stars"))
     pairs = per_genre.select("genre", F.explode_outer(F.array_distinct("__stars")).alias("star"))
     return pairs.groupBy("genre").agg(
-        F.approx_count_distinct("star", rsd).cast("double").alias("stars"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("star", lg_k)), F.lit(0))
+        .cast("double").alias("stars"))
 
 
 def approx_rating_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per genre with rated movies: count and approximate p50 and p90."""
-    rated = _per_member(_titled(clean).where(F.col("rating").isNotNull()), "genre", "genre")
+    rated = _per_member(_titled(clean).where(F.col("rating").isNotNull()), "genre", "__g").select(
+        F.col("__g").alias("genre"), "rating")
     q = F.percentile_approx(F.col("rating").cast("double"), [0.5, 0.9], accuracy)
     return (rated.groupBy("genre")
             .agg(F.count(F.lit(1)).alias("rated"), q.alias("__q"))
