@@ -283,3 +283,80 @@ SELECT (SELECT coalesce(max(movie_id), 0) FROM known_movies)
 
 
 MOVIE_FACT_UPSERT_SQL = _movie_fact_upsert_sql()
+
+
+def files_since_last_load(rows: DataFrame, files: DataFrame, *loaded: DataFrame) -> DataFrame:
+    """Listing rows of files received after the newest ``loaded_at`` of ``loaded``.
+
+    The watermark is one scalar aggregate; the rows are a semi join on path.
+    """
+    marks = [t.agg(F.max("loaded_at")).first()[0] for t in loaded]
+    marks = [m for m in marks if m is not None]
+    fresh = files if not marks else files.where(F.col("received_at") > F.lit(max(marks)))
+    paths = fresh.select(F.col("path").alias("source_file")).distinct()
+    return rows.join(paths, "source_file", "left_semi")
+
+
+def _bridge(source: DataFrame, movies: DataFrame, titles: DataFrame, member: str,
+            dim: DataFrame, dim_id: str, out_id: str) -> DataFrame:
+    """Distinct (movie_id, member id) pairs for the scraped rows of ``source``."""
+    title_ids = (titles.where(F.col("name").isNotNull()).groupBy("name")
+                 .agg(F.min("id").alias("title_id")))
+    keyed = source.join(title_ids, source["movies"] == title_ids["name"], "inner")
+    m = movies.select(F.col("movie_id"), F.col("title_id").alias("__title_id"),
+                      F.col("start_year").alias("__start_year"),
+                      F.col("one_line").alias("__one_line"))
+    with_movie = keyed.join(m, _identity_eq(keyed, m), "inner")
+    names = dim.groupBy(F.col("name").alias("__name")).agg(F.min(dim_id).alias(out_id))
+    members = with_movie.select("movie_id", F.explode(F.array_distinct(member)).alias("__name"))
+    return members.join(names, "__name", "inner").select("movie_id", out_id).distinct()
+
+
+def incremental_load(spark: SparkSession, base_dir: str, target_dir: str) -> DataFrame:
+    """Load files received since the last load into a new warehouse version.
+
+    Upserts titles, people, genres and movies (existing ids kept) from the
+    listing rows of new files only, builds the bridges of the loaded movies,
+    writes every table below ``target_dir`` and returns, per table, its row
+    count and how many rows this load added.
+    """
+    titles_old = read_table(spark, base_dir, "known_titles")
+    movies_old = read_table(spark, base_dir, "known_movies")
+    rows = files_since_last_load(listings(spark, base_dir),
+                                 read_table(spark, base_dir, "scrape_files"),
+                                 titles_old, movies_old)
+    raw_columns = raw_listings(spark, base_dir).columns
+    clean = clean_listings(rows.select(*raw_columns))
+    titles = store(upsert_titles(titles_old, clean), f"{target_dir}/title")
+    people = store(upsert_people(read_table(spark, base_dir, "known_people"), clean),
+                   f"{target_dir}/person")
+    genres = store(upsert_genres(read_table(spark, base_dir, "known_genres"), clean),
+                   f"{target_dir}/genre")
+    source = cleaned_values(rows)
+    movies = store(upsert_movies(movies_old, source, titles), f"{target_dir}/movie")
+    stars = people.where(F.col("role") == "star")
+    directors = people.where(F.col("role") == "director")
+    bridges = {
+        "movie_to_genre": _bridge(source, movies, titles, "genre", genres, "id", "genre_id"),
+        "movie_to_star": _bridge(source, movies, titles, "star", stars, "person_id", "star_id"),
+        "movie_to_director": _bridge(source, movies, titles, "director", directors,
+                                     "person_id", "director_id"),
+    }
+    stored = {name: store(df, f"{target_dir}/{name}") for name, df in bridges.items()}
+    counts = [
+        titles.agg(F.lit("title"), F.count(F.lit(1)), F.sum(F.col("is_new").cast("long"))),
+        people.agg(F.lit("person"), F.count(F.lit(1)), F.sum(F.col("is_new").cast("long"))),
+        genres.agg(F.lit("genre"), F.count(F.lit(1)), F.sum(F.col("is_new").cast("long"))),
+        movies.agg(F.lit("movie"), F.count(F.lit(1)),
+                   F.sum((F.col("action") == "inserted").cast("long"))),
+    ] + [df.agg(F.lit(name), F.count(F.lit(1)), F.count(F.lit(1))) for name, df in stored.items()]
+    out = counts[0].toDF("table_name", "rows", "added")
+    for c in counts[1:]:
+        out = out.unionByName(c.toDF("table_name", "rows", "added"))
+    return out.select("table_name", F.col("rows").cast("long"),
+                      F.coalesce(F.col("added"), F.lit(0)).cast("long").alias("added"))
+
+
+def run_incremental_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load newly received listing files into a new warehouse version."""
+    return incremental_load(spark, base_dir, new_job_dir(spark, "incremental"))
