@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.common import add_columns, documents, hash_sample, in_fold, labelled_sample, sigmoid
+from reelhouse.llm.common import (add_columns, documents, hash_sample, in_fold, labelled_sample,
+                                   sigmoid, stored)
 
 #: Toxic examples, other labelled texts and unlabelled texts to learn from, at most (about).
 SAMPLE_ROWS = 5_000
@@ -56,55 +57,76 @@ class ToxicityModel:
         return float(sigmoid(self.bias + sum(known[t] for t in terms(text) if t in known)))
 
 
-def choose_terms(toxic: list[set[str]], unlabelled: list[set[str]], most: int = FEATURES) -> list[str]:
-    """The terms that toxic texts have most clearly more often than unlabelled ones."""
-    a, b = Counter(t for s in toxic for t in s), Counter(t for s in unlabelled for t in s)
-    n, m = max(len(toxic), 1), max(len(unlabelled), 1)
-    def contrast(t):
-        p, q = a[t] / n, b[t] / m
-        return (p - q) / np.sqrt((p * (1 - p) + 1 / n) / n + (q * (1 - q) + 1 / m) / m)
-    ranked = sorted(((contrast(t), t) for t in a if a[t] > 1), key=lambda x: (-x[0], x[1]))
-    return [t for c, t in ranked[:most] if c > 2]
+def choose_terms(samples: DataFrame, most: int = FEATURES) -> list[str]:
+    """The terms that toxic samples (text, is_toxic) have most clearly more often than others.
+
+    Counted by Spark, since texts have far more terms than the model keeps.
+    """
+    def count(batches):
+        for batch in batches:
+            for text, toxic in zip(batch.column(0), batch.column(1)):
+                found = sorted(terms(text.as_py()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found, pa.string()), pa.array([int(toxic.as_py())] * len(found), pa.int64())],
+                    names=["term", "toxic"])
+
+    sizes = {r.is_toxic: r["count"] for r in samples.groupBy("is_toxic").count().collect()}
+    n, m = sizes.get(True, 1), sizes.get(False, 1)
+    p, q = F.col("a") / n, F.col("b") / m
+    spread = F.sqrt((p * (1 - p) + 1 / n) / n + (q * (1 - q) + 1 / m) / m)
+    return [r.term for r in samples.select("text", "is_toxic").mapInArrow(count, "term string, toxic long")
+            .groupBy("term").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
+            .where("a > 1").withColumn("contrast", (p - q) / spread).where("contrast > 2")
+            .orderBy(F.desc("contrast"), "term").limit(most).collect()]
 
 
 def fit_nonnegative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = 1e-3,
-                    rounds: int = 600, rate: float = 0.05) -> tuple[np.ndarray, float]:
+                    rounds: int = 400, rate: float = 0.05) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk, with the logistic loss.
 
     The risk is ``prior * R(toxic as toxic) + max(0, R(unlabelled as clean) -
     prior * R(toxic as clean))``. While the second part is below zero, its
     gradient is followed upwards.
     """
-    w, b = np.zeros(toxic.shape[1]), -2.0
+    w, b = np.zeros(toxic.shape[1], dtype=np.float32), -2.0
     first, second = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for k in range(1, rounds + 1):
         p, u = toxic @ w + b, unlabelled @ w + b
         clean = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
-        sp, su = sigmoid(p) / len(p), sigmoid(u) / len(u)
+        sp, su = ((sigmoid(x) / len(x)).astype(np.float32) for x in (p, u))
         up = np.append(toxic.T @ (sp - 1 / len(p)), (sp - 1 / len(p)).sum()) * prior
         down = np.append(unlabelled.T @ su - prior * (toxic.T @ sp), su.sum() - prior * sp.sum())
         slope = (up + down if clean >= 0 else -down) + np.append(penalty * w, 0)
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope**2
         step = rate * (first / (1 - 0.9**k)) / (np.sqrt(second / (1 - 0.999**k)) + 1e-8)
-        w, b = w - step[:-1], b - step[-1]
+        w, b = w - step[:-1].astype(np.float32), b - step[-1]
     return w, float(b)
 
 
-def fit_toxicity(toxic: list[str | None], unlabelled: list[str | None], prior: float) -> ToxicityModel:
-    """Learn from texts, copies once; without toxic examples nothing is toxic."""
-    toxic, unlabelled = list(dict.fromkeys(toxic)), list(dict.fromkeys(unlabelled))
-    if not toxic or not unlabelled:
-        return ToxicityModel({}, -5.0)
-    a, b = [terms(t) for t in toxic], [terms(t) for t in unlabelled]
-    chosen = {t: i for i, t in enumerate(choose_terms(a, b))}
-    def matrix(sets):
-        x = np.zeros((len(sets), len(chosen)), dtype=np.float32)
-        for i, s in enumerate(sets):
-            x[i, [chosen[t] for t in s if t in chosen]] = 1
+def fit_toxicity(samples: DataFrame, prior: float) -> ToxicityModel:
+    """Learn from ``samples`` (text, is_toxic), where those that are not toxic are unlabelled.
+
+    Copies count once. Without toxic examples nothing is toxic.
+    """
+    samples = stored(samples.dropDuplicates(["text", "is_toxic"]), "toxicity-samples")
+    chosen = {t: i for i, t in enumerate(choose_terms(samples))}
+
+    def present(texts):
+        return [pa.array([[chosen[t] for t in terms(x.as_py()) if t in chosen] for x in texts],
+                         pa.list_(pa.int32()))]
+
+    rows = add_columns(samples, "present array<int>", present, ["text"]).select("is_toxic", "present").collect()
+    def matrix(of_toxic):
+        own = [r.present for r in rows if r.is_toxic == of_toxic]
+        x = np.zeros((len(own), len(chosen)), dtype=np.float32)
+        for i, columns in enumerate(own):
+            x[i, columns] = 1
         return x
-    rest = matrix(b)
-    w, bias = fit_nonnegative(matrix(a), rest, prior)
+    toxic, rest = matrix(True), matrix(False)
+    if not len(toxic) or not len(rest):
+        return ToxicityModel({}, -5.0)
+    w, bias = fit_nonnegative(toxic, rest, prior)
     # Of the unlabelled texts, no more may count as toxic than the prior says.
     limit = np.sort(rest @ w)[::-1][min(int(prior * len(rest)), len(rest) - 1)]
     bias = min(bias, float(np.log(CUT / (1 - CUT)) - limit - 1e-6))
@@ -120,8 +142,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     share = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     texts = docs.select("doc_id", "text")
     toxic = labelled_sample(texts, labels.where("toxic = 1"), "toxic", rows)
-    return fit_toxicity([r.text for r in toxic.orderBy("doc_id").collect()],
-                        [r.text for r in hash_sample(texts, "doc_id", rows).orderBy("doc_id").collect()],
+    rest = hash_sample(texts, "doc_id", rows)
+    return fit_toxicity(toxic.select("text", F.lit(True).alias("is_toxic"))
+                        .unionByName(rest.select("text", F.lit(False).alias("is_toxic"))),
                         min(max(share, 0.001), 0.9))
 
 

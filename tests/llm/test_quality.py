@@ -62,12 +62,12 @@ def test_scores_of_odd_rows_and_few_labels(spark, odd_docs):
             assert all((r.score >= quality_ranking.CUT) == expected for r in rows)
 
 
-def test_toxicity_on_held_out_texts():
+def test_toxicity_on_held_out_texts(spark):
     rng = np.random.default_rng(4)
     words = [f"word{i}" for i in range(300)]
     make = lambda bad: " ".join([*rng.choice(words, 40), *(["vile", "nasty"] if bad else [])])
-    toxic, rest = [make(True) for _ in range(60)], [make(i % 8 == 0) for i in range(800)]
-    model = toxicity.fit_toxicity(toxic, rest, 1 / 8)
+    samples = [(make(True), True) for _ in range(60)] + [(make(i % 8 == 0), False) for i in range(800)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(samples, "text string, is_toxic boolean"), 1 / 8)
     for bad in (True, False):
         hits = np.mean([model.score(make(bad)) >= toxicity.CUT for _ in range(100)])
         assert hits > 0.95 if bad else hits < 0.05
