@@ -24,10 +24,10 @@ END_YEAR_PATTERN = r"\(\d{4}–(\d{4})\)"  # the dash is an en dash, U+2013
 DIRECTOR_PATTERN = r"(?s)Directors*:(.*?)\|"
 CAST_PATTERN = r"(?s)Stars*:\n+(.{0,1000})"
 
-_INT_TEXT = r"^" + ASCII_WHITESPACE + r"*([+-]?)(\d*)(?:\.\d*)?" + ASCII_WHITESPACE + r"*$"
+_INT_TEXT = r"^" + ASCII_WHITESPACE + r"*([+-]?)(\d*)(?:\.\d*)?" + ASCII_WHITESPACE + r"*\z"
 _FLOAT_TEXT = (
     r"^" + ASCII_WHITESPACE + r"*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
-    + ASCII_WHITESPACE + r"*$"
+    + ASCII_WHITESPACE + r"*\z"
 )
 
 

@@ -15,19 +15,12 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import shared_dir
 
-# Largest node table (rows) broadcast to every task in a round.
-BROADCAST_NODES = 2_000_000
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     fwd = edges.select(F.col("src"), F.col("dst"))
     return fwd.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_NODES else df
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, component): the smallest node id in each connected component.
 
@@ -37,16 +30,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     component, so at the fixpoint every node holds its component's minimum.
     """
     shared_dir(nodes.sparkSession)
-    n = nodes.count()
     arcs = _both_ways(edges).checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        seen = (arcs.join(_small(labels, n), arcs["src"] == labels["node"])
+        seen = (arcs.join(labels, arcs["src"] == labels["node"])
                 .groupBy(arcs["dst"].alias("node")).agg(F.min("label").alias("__nb")))
         hop = (labels.join(seen, "node", "left")
                .select("node", F.least("label", F.coalesce("__nb", "label")).alias("label")))
         parent = hop.select(F.col("node").alias("__p"), F.col("label").alias("__pl"))
-        jumped = (hop.join(_small(parent, n), hop["label"] == parent["__p"], "left")
+        jumped = (hop.join(parent, hop["label"] == parent["__p"], "left")
                   .select("node", F.least("label", F.coalesce("__pl", "label")).alias("label"))
                   .checkpoint(eager=True))
         changed = (jumped.join(labels.withColumnRenamed("label", "__old"), "node")
@@ -82,13 +74,14 @@ def hop_distances(nodes: DataFrame, edges: DataFrame, source: DataFrame,
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-9, max_rounds: int = 500) -> DataFrame:
+             tolerance: float = 1e-6, max_rounds: int = 500) -> DataFrame:
     """(node, rank) with ranks summing to 1.
 
     Power iteration of ``rank(s) = (1-d)/N + d*(D/N + sum rank(t)/deg(t))``
     over the neighbours ``t`` of ``s``, where ``D`` is the total rank of
     nodes without neighbours. Stops when the L1 change of a round falls
-    below ``tolerance``.
+    below ``tolerance / N``, which bounds the error of every rank against
+    the rank itself; fails if ``max_rounds`` do not get there.
     """
     shared_dir(nodes.sparkSession)
     n = nodes.count()
@@ -104,7 +97,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     for _ in range(max_rounds):
         share = state.where(F.col("deg") > 0).select(
             F.col("node").alias("__t"), (F.col("rank") / F.col("deg")).alias("__share"))
-        incoming = (arcs.join(_small(share, n), arcs["src"] == share["__t"])
+        incoming = (arcs.join(share, arcs["src"] == share["__t"])
                     .groupBy(arcs["dst"].alias("node")).agg(F.sum("__share").alias("__in")))
         base = (1.0 - damping) / n + damping * dangling / n
         updated = (state.join(incoming, "node", "left")
@@ -117,6 +110,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
             F.sum(F.abs(F.col("__new") - F.col("rank"))),
             F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("__new"))), F.lit(0.0))).first()
         state = updated.select("node", "deg", F.col("__new").alias("rank"))
-        if (change or 0.0) < tolerance:
-            break
-    return state.select("node", "rank")
+        if (change or 0.0) < tolerance / n:
+            return state.select("node", "rank")
+    raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")

@@ -58,10 +58,12 @@ def ingest_files(spark: SparkSession, rows: DataFrame, files: DataFrame, staging
     ``max_batches`` stops the run early (as a stop would); calling again
     with the same folders resumes.
     """
-    plan = load_plan(rows, files)
-    done = _committed(spark, progress_dir).select("path")
-    pending = [(r["path"], r["load_order"]) for r in
-               plan.join(done, "path", "left_anti").orderBy("load_order").collect()]
+    # Loaded files keep their order; files that came since are numbered after them.
+    done = _committed(spark, progress_dir)
+    last = done.agg(F.max("load_order")).first()[0] or 0
+    new = rows.join(done.select(F.col("path").alias("source_file")), "source_file", "left_anti")
+    plan = load_plan(new, files).withColumn("load_order", (F.col("load_order") + last).cast("int"))
+    pending = [(r["path"], r["load_order"]) for r in plan.orderBy("load_order").collect()]
     batches = [pending[i:i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
     for n, batch in enumerate(batches):
         if max_batches is not None and n >= max_batches:

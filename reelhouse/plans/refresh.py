@@ -55,9 +55,10 @@ def full_refresh(spark: SparkSession, csv_path: str | list[str], database: str,
 
     Returns one row per table with its row count after the load.
     """
-    raw = read_listing_csv(spark, csv_path)
-    wh = Warehouse(clean_listings(raw))
-    staged = stage_warehouse(wh, staging_dir or new_job_dir(spark, "refresh-staging"))
+    staging_dir = staging_dir or new_job_dir(spark, "refresh-staging")
+    clean = f"{staging_dir}/cleaned"
+    clean_listings(read_listing_csv(spark, csv_path)).write.mode("errorifexists").parquet(clean)
+    staged = stage_warehouse(Warehouse(spark.read.parquet(clean)), staging_dir)
     check_dimension_ids(staged)
     drop_tables(spark, database)
     create_tables(spark, database)

@@ -81,7 +81,7 @@ def run_key_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     from reelhouse.plans.warehouse import lookup_ids
 
     rows = wh.clean.select("movies", F.col("movies").alias("__key"))
-    return lookup_ids(rows, "__key", wh.title, "title_id", wh.broadcast_rows)
+    return lookup_ids(rows, "__key", wh.title, "title_id")
 
 
 def run_select_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,10 +10,9 @@ Built from cleaned listing rows (``plans.listings.clean_listings``):
 
 All ids are dense (1..N) and repeatable: dimensions are numbered in code
 point order of the name (NULL first) and movies in order of
-``FACT_ORDER``; see ``operators.keys``. Dimension lookups broadcast the
-dimension only when its exact row count (known from numbering it) is below
-``broadcast_rows``; larger ones use a shuffle join, where adaptive
-execution splits a hot name across tasks.
+``FACT_ORDER``; see ``operators.keys``. Spark chooses by
+size whether a dimension lookup is a broadcast or a shuffle join; in the
+latter, adaptive execution splits a hot name across tasks.
 """
 
 from __future__ import annotations
@@ -37,19 +36,13 @@ MEMBER_COLUMNS = ["genre", "star", "director"]
 BRIDGE_TABLES = {"genre": "movie_to_genre", "star": "movie_to_star",
                  "director": "movie_to_director"}
 
-# Largest dimension (in rows) sent whole to every task for a lookup join.
-DEFAULT_BROADCAST_ROWS = 200_000
 
-
-def lookup_ids(rows: DataFrame, key: str, dim: Keyed, id_alias: str,
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup_ids(rows: DataFrame, key: str, dim: Keyed, id_alias: str) -> DataFrame:
     """Inner-join ``rows`` to a keyed dimension on ``rows[key] = dim.name``.
 
     Adds ``id_alias`` and drops ``key``; NULL keys match nothing.
     """
     d = dim.df.select(F.col("id").alias(id_alias), F.col("name").alias("__lookup_name"))
-    if dim.rows <= broadcast_rows:
-        d = F.broadcast(d)
     joined = rows.join(d, rows[key] == d["__lookup_name"], "inner")
     return joined.drop("__lookup_name", key)
 
@@ -61,9 +54,8 @@ class Warehouse:
     checkpoints its input once, so later tables reuse frozen ids.
     """
 
-    def __init__(self, clean: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+    def __init__(self, clean: DataFrame):
         self.clean = clean
-        self.broadcast_rows = broadcast_rows
 
     # -- dimensions -------------------------------------------------------
     @cached_property
@@ -108,7 +100,7 @@ class Warehouse:
     def keyed_movies(self) -> DataFrame:
         """``movie_rows`` with ``title_id`` looked up from the title table."""
         rows = self.movie_rows.df.withColumn("__title", F.col("movies"))
-        return lookup_ids(rows, "__title", self.title, "title_id", self.broadcast_rows)
+        return lookup_ids(rows, "__title", self.title, "title_id")
 
     @property
     def movie(self) -> DataFrame:
@@ -129,8 +121,7 @@ class Warehouse:
         values = F.array_distinct(member) if distinct else F.col(member)
         rows = self.movie_rows.df.select(F.col("id").alias("movie_id"),
                                          F.explode(values).alias("__member"))
-        return lookup_ids(rows, "__member", self.dimension(member), "member_id",
-                          self.broadcast_rows).select("movie_id", "member_id")
+        return lookup_ids(rows, "__member", self.dimension(member), "member_id").select("movie_id", "member_id")
 
     def table(self, name: str) -> DataFrame:
         """A warehouse table by its stored name, with its stored columns."""
@@ -152,9 +143,12 @@ class Warehouse:
 
 def _warehouse(spark, base_dir: str) -> Warehouse:
     from reelhouse.plans.listings import clean_listings
+    from reelhouse.session import new_job_dir
     from reelhouse.sources.parquet import raw_listings
 
-    return Warehouse(clean_listings(raw_listings(spark, base_dir)))
+    path = f"{new_job_dir(spark, 'cleaned')}/listings"
+    clean_listings(raw_listings(spark, base_dir)).write.parquet(path)
+    return Warehouse(spark.read.parquet(path))
 
 
 def run_dimension_scalar(spark, base_dir: str) -> DataFrame:

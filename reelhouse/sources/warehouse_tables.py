@@ -86,7 +86,7 @@ def conform(df: DataFrame, schema: StructType, table: str = "table") -> DataFram
         c = F.col(f"`{f.name}`")
         if not f.nullable:
             checks.append(F.sum(F.when(c.isNull(), 1).otherwise(0)).alias(f"null:{f.name}"))
-        if isinstance(f.dataType, IntegerType) and dict(df.dtypes)[f.name] in ("bigint", "decimal"):
+        if isinstance(f.dataType, IntegerType) and dict(df.dtypes)[f.name].startswith(("bigint", "decimal")):
             checks.append(F.sum(F.when((c < INT_MIN) | (c > INT_MAX), 1).otherwise(0))
                           .alias(f"range:{f.name}"))
     if checks:

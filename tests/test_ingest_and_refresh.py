@@ -36,6 +36,18 @@ def test_ingest_resumes_without_loss_or_repeats(spark, small_dir):
     assert _rows(staged) == _rows(rows)
 
 
+def test_late_delivery_keeps_loaded_rows(spark):
+    rows = spark.createDataFrame([(f"m{i}", f) for i, f in enumerate("aabbu")], "movies string, source_file string")
+    files = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "path string, received_at int")
+    work = tempfile.mkdtemp(prefix="ingest-")
+    staging, progress = os.path.join(work, "rows"), os.path.join(work, "progress")
+    ingest_files(spark, rows, files, staging, progress)    # u is not listed and comes last
+    more = rows.unionByName(spark.createDataFrame([("m9", "c")], rows.schema))
+    done = ingest_files(spark, more, files, staging, progress)
+    assert {r.path: r.load_order for r in done.collect()} == {"a": 1, "b": 2, "u": 3, "c": 4}
+    assert _rows(staged_rows(spark, staging).select(*more.columns)) == _rows(more)
+
+
 def _write_csv(df, path):
     (df.write.option("header", "true").option("quoteAll", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

@@ -124,3 +124,9 @@ def test_strip_text_is_idempotent(spark):
     once = df.select(T.strip_text("v").alias("v"))
     twice = once.select(T.strip_text("v").alias("v"))
     assert once.collect() == twice.collect()
+
+
+def test_number_text_ends_where_the_text_ends(spark):
+    row = spark.createDataFrame([("12\u0085",)], "t string").select(
+        T.parse_int("t").alias("i"), T.parse_float("t").alias("f")).first()
+    assert (row.i, row.f) == (None, None)
