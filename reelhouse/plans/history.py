@@ -50,7 +50,22 @@ def listing_history(raw: DataFrame) -> DataFrame:
     repeats of a scrape are collapsed first, which leaves the versions as
     they are and keeps re-delivered files from growing the window.
     """
-    rows = scrapes(raw).select(*IDENTITY, "scraped_at", "rating", "votes").distinct()
+    return _versions(scrapes(raw))
+
+
+def extend_history(history: DataFrame, raw: DataFrame) -> DataFrame:
+    """``history`` with the scrapes of ``raw``, none older than those it was built from.
+
+    The start of a version stands for all its scrapes, which gives the same
+    versions as building the history from all rows at once.
+    """
+    known = history.withColumn("scraped_at", F.col("valid_from"))
+    columns = [*IDENTITY, "scraped_at", "rating", "votes"]
+    return _versions(known.select(columns).unionByName(scrapes(raw).select(columns)))
+
+
+def _versions(scraped: DataFrame) -> DataFrame:
+    rows = scraped.select(*IDENTITY, "scraped_at", "rating", "votes").distinct()
     order = Window.partitionBy(*IDENTITY).orderBy(
         F.asc_nulls_first("scraped_at"), F.asc_nulls_first("votes"), F.asc_nulls_first("rating"))
     prev_rating = F.lag("rating").over(order)

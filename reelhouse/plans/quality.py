@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from reelhouse.functions import text as T
 from reelhouse.operators.profile import count_nulls, sparse_columns
 from reelhouse.plans.listings import MAX_NULL_PCT, RAW_LISTING_COLUMNS
-from reelhouse.plans.warehouse import MEMBER_COLUMNS, Warehouse
+from reelhouse.plans.warehouse import BRIDGE_TABLES, MEMBER_COLUMNS, listings_warehouse
 from reelhouse.session import new_job_dir
 from reelhouse.sources.parquet import listings, read_table
+from reelhouse.sources.warehouse_tables import WAREHOUSE_SCHEMAS
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -145,15 +146,14 @@ def quarantine(validated: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     return stored, validated.where(F.col("reason") == "ok").drop("reason")
 
 
-def integrity_violations(wh: Warehouse) -> DataFrame:
+def integrity_violations(warehouse: dict[str, DataFrame]) -> DataFrame:
     """Violation counts of the five warehouse checks (0 on a correct build).
 
     null_id, repeated_name, id_gap, dangling_title and dangling_bridge. The
     dimension and fact ids are checked with one aggregate each; dangling
     references with anti joins.
     """
-    tables = {"title": wh.table("title"), **{m: wh.table(m) for m in MEMBER_COLUMNS},
-              "movie": wh.table("movie")}
+    tables = {t: warehouse[t] for t in ["title", *MEMBER_COLUMNS, "movie"]}
     stats = []
     for name, t in tables.items():
         agg = [F.count(F.lit(1)) - F.count("id"),
@@ -181,7 +181,7 @@ def integrity_violations(wh: Warehouse) -> DataFrame:
                       .select(F.lit("dangling_title").alias("check"), "violations"))
     dangling = None
     for member in MEMBER_COLUMNS:
-        b = wh.bridge(member)
+        b = warehouse[BRIDGE_TABLES[member]].withColumnRenamed(f"{member}_id", "member_id")
         dim = tables[member].select(F.col("id").alias("__d"))
         mv = movie.select(F.col("id").alias("__m"))
         bad = (b.join(mv, b["movie_id"] == mv["__m"], "left")
@@ -242,10 +242,8 @@ def run_validate_and_quarantine(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_warehouse_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violation counts of the warehouse built from the listings."""
-    from reelhouse.plans.listings import clean_listings
-    from reelhouse.sources.parquet import raw_listings
-
-    return integrity_violations(Warehouse(clean_listings(raw_listings(spark, base_dir))))
+    wh = listings_warehouse(spark, base_dir)
+    return integrity_violations({t: wh.table(t) for t in WAREHOUSE_SCHEMAS})
 
 
 # Reference SQL (DuckDB) over views named like the tables.

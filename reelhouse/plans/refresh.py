@@ -7,7 +7,7 @@ where it can be avoided:
    touched);
 2. clean it and number every table, then stage all eight tables once as
    Parquet below the session's checkpoint folder;
-3. check the staged dimensions for NULL ids;
+3. check the staged tables: ids, repeated names and dangling references;
 4. drop the eight tables with their data, create them typed, and load
    each from its staged copy, matching columns by name.
 
@@ -19,17 +19,15 @@ repeatable, so a second run on the same input leaves identical tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.plans.listings import clean_listings
+from reelhouse.plans.quality import assert_integrity, integrity_violations
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.session import new_job_dir
 from reelhouse.sources.csv import read_listing_csv
 from reelhouse.sources.warehouse_tables import (WAREHOUSE_SCHEMAS, append, conform,
                                                 create_tables, drop_tables, table_counts)
 
-DIMENSIONS = ["title", "genre", "star", "director"]
-
 
 def stage_warehouse(wh: Warehouse, staging_dir: str) -> dict[str, DataFrame]:
     """Write each warehouse table once, typed as stored, and read it back."""
@@ -41,14 +39,6 @@ def stage_warehouse(wh: Warehouse, staging_dir: str) -> dict[str, DataFrame]:
     return staged
 
 
-def check_dimension_ids(staged: dict[str, DataFrame]) -> None:
-    """Reject a load whose staged dimensions hold a NULL id."""
-    for table in DIMENSIONS:
-        nulls = staged[table].where(F.col("id").isNull()).limit(1).count()
-        if nulls:
-            raise ValueError(f"dimension {table} has NULL ids; nothing was loaded")
-
-
 def full_refresh(spark: SparkSession, csv_path: str | list[str], database: str,
                  staging_dir: str | None = None) -> DataFrame:
     """Rebuild the warehouse in ``database`` from the listing CSV export.
@@ -59,7 +49,7 @@ def full_refresh(spark: SparkSession, csv_path: str | list[str], database: str,
     clean = f"{staging_dir}/cleaned"
     clean_listings(read_listing_csv(spark, csv_path)).write.mode("errorifexists").parquet(clean)
     staged = stage_warehouse(Warehouse(spark.read.parquet(clean)), staging_dir)
-    check_dimension_ids(staged)
+    assert_integrity(integrity_violations(staged))
     drop_tables(spark, database)
     create_tables(spark, database)
     for table in WAREHOUSE_SCHEMAS:

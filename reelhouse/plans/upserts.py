@@ -7,8 +7,9 @@ of ``operators.keys``. Movie facts are matched on (title_id, start_year,
 one_line), NULL equal to NULL; the newest scrape of each identity updates
 the stored rows and unmatched identities are inserted.
 
-Each merge writes its whole result once as a new Parquet folder, a single
-commit, and returns the stored table read back.
+The ``run_`` jobs replace the catalog tables ``stored_title``,
+``stored_person``, ``stored_genre`` and ``stored_movie`` by the merged rows,
+each in one commit, and return the stored table.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from reelhouse.operators.keys import assign_dense_ids
 from reelhouse.plans.listings import clean_listings, cleaned_values
 from reelhouse.session import new_job_dir
 from reelhouse.sources.parquet import listings, raw_listings, read_table
+from reelhouse.sources.warehouse_tables import replace_table
 
 ROLES = {"star": "star", "director": "director"}
 
@@ -165,21 +167,21 @@ def run_title_dimension_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored titles merged with the scraped ones, written as the new title table."""
     merged = upsert_titles(read_table(spark, base_dir, "known_titles"),
                            clean_listings(raw_listings(spark, base_dir)))
-    return store(merged, new_job_dir(spark, "title"))
+    return replace_table(merged, "stored_title", new_job_dir(spark, "title"))
 
 
 def run_person_dimension_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored people merged with scraped stars and directors."""
     merged = upsert_people(read_table(spark, base_dir, "known_people"),
                            clean_listings(raw_listings(spark, base_dir)))
-    return store(merged, new_job_dir(spark, "person"))
+    return replace_table(merged, "stored_person", new_job_dir(spark, "person"))
 
 
 def run_genre_dimension_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored genres merged with the scraped genre names."""
     merged = upsert_genres(read_table(spark, base_dir, "known_genres"),
                            clean_listings(raw_listings(spark, base_dir)))
-    return store(merged, new_job_dir(spark, "genre"))
+    return replace_table(merged, "stored_genre", new_job_dir(spark, "genre"))
 
 
 def run_person_name_match(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,7 +198,7 @@ def run_movie_fact_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     titles = store(titles, new_job_dir(spark, "title"))
     source = cleaned_values(raw)
     merged = upsert_movies(read_table(spark, base_dir, "known_movies"), source, titles)
-    return store(merged, new_job_dir(spark, "movie"))
+    return replace_table(merged, "stored_movie", new_job_dir(spark, "movie"))
 
 
 # Reference SQL (DuckDB) over views named like the tables.
@@ -285,16 +287,14 @@ SELECT (SELECT coalesce(max(movie_id), 0) FROM known_movies)
 MOVIE_FACT_UPSERT_SQL = _movie_fact_upsert_sql()
 
 
-def files_since_last_load(rows: DataFrame, files: DataFrame, *loaded: DataFrame) -> DataFrame:
-    """Listing rows of files received after the newest ``loaded_at`` of ``loaded``.
+def loaded_until(tables: dict[str, DataFrame]) -> int | None:
+    """When the newest file of the last load was received, in microseconds since 1970.
 
-    The watermark is one scalar aggregate; the rows are a semi join on path.
+    Tables without a record of loads tell by the ``loaded_at`` of titles and movies.
     """
-    marks = [t.agg(F.max("loaded_at")).first()[0] for t in loaded]
-    marks = [m for m in marks if m is not None]
-    fresh = files if not marks else files.where(F.col("received_at") > F.lit(max(marks)))
-    paths = fresh.select(F.col("path").alias("source_file")).distinct()
-    return rows.join(paths, "source_file", "left_semi")
+    marks = ([tables["loads"].agg(F.max(F.unix_micros("loaded_until")))] if "loads" in tables else
+             [tables[t].agg(F.max(F.unix_micros("loaded_at"))) for t in ("title", "movie")])
+    return max((m for m in (mark.first()[0] for mark in marks) if m is not None), default=None)
 
 
 def _bridge(source: DataFrame, movies: DataFrame, titles: DataFrame, member: str,
@@ -312,51 +312,57 @@ def _bridge(source: DataFrame, movies: DataFrame, titles: DataFrame, member: str
     return members.join(names, "__name", "inner").select("movie_id", out_id).distinct()
 
 
-def incremental_load(spark: SparkSession, base_dir: str, target_dir: str) -> DataFrame:
-    """Load files received since the last load into a new warehouse version.
+#: Bridge tables of the incremental load: list column, dimension, its id and role, and the id stored.
+_BRIDGES = {
+    "movie_to_genre": ("genre", "genre", "id", None, "genre_id"),
+    "movie_to_star": ("star", "person", "person_id", "star", "star_id"),
+    "movie_to_director": ("director", "person", "person_id", "director", "director_id"),
+}
+
+
+def loaded_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables that :func:`incremental_load` wrote to ``folder``, for the next load."""
+    return {t: spark.read.parquet(f"{folder}/{t}")
+            for t in ("title", "person", "genre", "movie", *_BRIDGES, "loads")}
 
-    Upserts titles, people, genres and movies (existing ids kept) from the
-    listing rows of new files only, builds the bridges of the loaded movies,
-    writes every table below ``target_dir`` and returns, per table, its row
-    count and how many rows this load added.
+
+def incremental_load(rows: DataFrame, files: DataFrame, previous: dict[str, DataFrame],
+                     target_dir: str) -> DataFrame:
+    """Load the listing rows of files received since the last load.
+
+    ``previous`` holds the tables title, person, genre and movie, and those
+    that :func:`loaded_tables` reads where an earlier load wrote them. Every
+    row of a new file counts, whatever it lacks, for movies and members alike.
+    Existing ids and links stay. All tables are written below the new folder
+    ``target_dir``; returned are each table's rows and how many were added.
     """
-    titles_old = read_table(spark, base_dir, "known_titles")
-    movies_old = read_table(spark, base_dir, "known_movies")
-    rows = files_since_last_load(listings(spark, base_dir),
-                                 read_table(spark, base_dir, "scrape_files"),
-                                 titles_old, movies_old)
-    raw_columns = raw_listings(spark, base_dir).columns
-    clean = clean_listings(rows.select(*raw_columns))
-    titles = store(upsert_titles(titles_old, clean), f"{target_dir}/title")
-    people = store(upsert_people(read_table(spark, base_dir, "known_people"), clean),
-                   f"{target_dir}/person")
-    genres = store(upsert_genres(read_table(spark, base_dir, "known_genres"), clean),
-                   f"{target_dir}/genre")
-    source = cleaned_values(rows)
-    movies = store(upsert_movies(movies_old, source, titles), f"{target_dir}/movie")
-    stars = people.where(F.col("role") == "star")
-    directors = people.where(F.col("role") == "director")
-    bridges = {
-        "movie_to_genre": _bridge(source, movies, titles, "genre", genres, "id", "genre_id"),
-        "movie_to_star": _bridge(source, movies, titles, "star", stars, "person_id", "star_id"),
-        "movie_to_director": _bridge(source, movies, titles, "director", directors,
-                                     "person_id", "director_id"),
-    }
-    stored = {name: store(df, f"{target_dir}/{name}") for name, df in bridges.items()}
-    counts = [
-        titles.agg(F.lit("title"), F.count(F.lit(1)), F.sum(F.col("is_new").cast("long"))),
-        people.agg(F.lit("person"), F.count(F.lit(1)), F.sum(F.col("is_new").cast("long"))),
-        genres.agg(F.lit("genre"), F.count(F.lit(1)), F.sum(F.col("is_new").cast("long"))),
-        movies.agg(F.lit("movie"), F.count(F.lit(1)),
-                   F.sum((F.col("action") == "inserted").cast("long"))),
-    ] + [df.agg(F.lit(name), F.count(F.lit(1)), F.count(F.lit(1))) for name, df in stored.items()]
-    out = counts[0].toDF("table_name", "rows", "added")
-    for c in counts[1:]:
-        out = out.unionByName(c.toDF("table_name", "rows", "added"))
-    return out.select("table_name", F.col("rows").cast("long"),
-                      F.coalesce(F.col("added"), F.lit(0)).cast("long").alias("added"))
+    since = loaded_until(previous)
+    fresh = files if since is None else files.where(F.unix_micros("received_at") > since)
+    paths = fresh.select(F.col("path").alias("source_file")).distinct()
+    source = store(cleaned_values(rows.join(paths, "source_file", "left_semi")), f"{target_dir}/rows")
+    new = {"title": store(upsert_titles(previous["title"], source), f"{target_dir}/title"),
+           "person": store(upsert_people(previous["person"], source), f"{target_dir}/person"),
+           "genre": store(upsert_genres(previous["genre"], source), f"{target_dir}/genre")}
+    new["movie"] = store(upsert_movies(previous["movie"], source, new["title"]), f"{target_dir}/movie")
+    for name, (member, dimension, key, role, out_id) in _BRIDGES.items():
+        dim = new[dimension] if role is None else new[dimension].where(F.col("role") == role)
+        links = _bridge(source, new["movie"], new["title"], member, dim, key, out_id)
+        if name in previous:
+            links = links.unionByName(previous[name]).distinct()
+        new[name] = store(links, f"{target_dir}/{name}")
+    until = F.coalesce(F.max(F.unix_micros("received_at")), F.lit(since).cast("long"))
+    store(fresh.agg(F.timestamp_micros(until).alias("loaded_until")), f"{target_dir}/loads")
+    counts = []
+    for name, table in new.items():
+        total = table.count()
+        counts.append((name, total, total - (previous[name].count() if name in previous else 0)))
+    return rows.sparkSession.createDataFrame(counts, "table_name string, rows long, added long")
 
 
 def run_incremental_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load newly received listing files into a new warehouse version."""
-    return incremental_load(spark, base_dir, new_job_dir(spark, "incremental"))
+    """Load newly received listing files into a new version of the stored warehouse."""
+    stored = {"title": "known_titles", "person": "known_people", "genre": "known_genres",
+              "movie": "known_movies"}
+    return incremental_load(listings(spark, base_dir), read_table(spark, base_dir, "scrape_files"),
+                            {t: read_table(spark, base_dir, known) for t, known in stored.items()},
+                            new_job_dir(spark, "incremental"))

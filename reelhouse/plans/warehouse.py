@@ -141,7 +141,8 @@ class Warehouse:
         raise KeyError(name)
 
 
-def _warehouse(spark, base_dir: str) -> Warehouse:
+def listings_warehouse(spark, base_dir: str) -> Warehouse:
+    """The warehouse of the stored listings, which are cleaned once and stored."""
     from reelhouse.plans.listings import clean_listings
     from reelhouse.session import new_job_dir
     from reelhouse.sources.parquet import raw_listings
@@ -153,12 +154,12 @@ def _warehouse(spark, base_dir: str) -> Warehouse:
 
 def run_dimension_scalar(spark, base_dir: str) -> DataFrame:
     """The title dimension built from the listings."""
-    return _warehouse(spark, base_dir).table("title")
+    return listings_warehouse(spark, base_dir).table("title")
 
 
 def run_dimension_array(spark, base_dir: str) -> DataFrame:
     """The genre, star and director dimensions, tagged by dimension."""
-    wh = _warehouse(spark, base_dir)
+    wh = listings_warehouse(spark, base_dir)
     parts = [wh.dimension(m).df.select(F.lit(m).alias("dimension"), "id", "name")
              for m in MEMBER_COLUMNS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -166,12 +167,12 @@ def run_dimension_array(spark, base_dir: str) -> DataFrame:
 
 def run_fact_table(spark, base_dir: str) -> DataFrame:
     """The movie fact table built from the listings."""
-    return _warehouse(spark, base_dir).movie
+    return listings_warehouse(spark, base_dir).movie
 
 
 def run_bridge_distinct(spark, base_dir: str) -> DataFrame:
     """The movie-to-genre and movie-to-star bridges, tagged by bridge."""
-    wh = _warehouse(spark, base_dir)
+    wh = listings_warehouse(spark, base_dir)
     parts = [wh.bridge(m).select(F.lit(BRIDGE_TABLES[m]).alias("bridge"), "movie_id",
                                  "member_id") for m in ("genre", "star")]
     return parts[0].unionByName(parts[1])
@@ -179,7 +180,7 @@ def run_bridge_distinct(spark, base_dir: str) -> DataFrame:
 
 def run_bridge_repeats(spark, base_dir: str) -> DataFrame:
     """The movie-to-director bridge, one row per listed director name."""
-    return _warehouse(spark, base_dir).table("movie_to_director")
+    return listings_warehouse(spark, base_dir).table("movie_to_director")
 
 
 # Reference SQL (DuckDB) for the warehouse tables, over a ``listings`` view.

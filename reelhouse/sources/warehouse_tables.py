@@ -107,6 +107,25 @@ def append(spark: SparkSession, df: DataFrame, database: str, table: str) -> Non
     conform(df, target, table).write.insertInto(qualified(database, table))
 
 
+def replace_table(df: DataFrame, table: str, path: str) -> DataFrame:
+    """Make ``df`` the content of the catalog table ``table`` and return the table.
+
+    The rows are written to the new folder ``path`` first; then the table is
+    pointed there, one catalog change, so readers see all old or all new rows
+    and ``df`` may read the table itself. The folder of the old rows stays.
+    """
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(path)
+    if spark.catalog.tableExists(table):
+        if spark.table(table).dtypes != df.dtypes:
+            raise ValueError(f"table {table} has other columns than its new rows")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    return spark.table(table)
+
+
 def table_counts(spark: SparkSession, database: str, tables=WAREHOUSE_SCHEMAS) -> DataFrame:
     """One row per table: table_name and row_count."""
     rows = [(t, spark.table(qualified(database, t)).count()) for t in tables]
