@@ -80,10 +80,14 @@ def choose_terms(samples: DataFrame, most: int = FEATURES) -> list[str]:
             .orderBy(F.desc("contrast"), "term").limit(most).collect()]
 
 
-def fit_nonnegative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = 1e-3,
-                    rounds: int = 400, rate: float = 0.05) -> tuple[np.ndarray, float]:
+def fit_nonnegative(toxic: np.ndarray, unlabelled: np.ndarray, toxic_share: np.ndarray, share: np.ndarray,
+                    prior: float, penalty: float = 1e-3, rounds: int = 400,
+                    rate: float = 0.05) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk, with the logistic loss.
 
+    ``toxic_share`` and ``share`` are the parts that the rows of ``toxic`` and
+    of ``unlabelled`` have in their risks; each adds up to 1.
+
     The risk is ``prior * R(toxic as toxic) + max(0, R(unlabelled as clean) -
     prior * R(toxic as clean))``. While the second part is below zero, its
     gradient is followed upwards.
@@ -92,9 +96,9 @@ def fit_nonnegative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, pen
     first, second = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for k in range(1, rounds + 1):
         p, u = toxic @ w + b, unlabelled @ w + b
-        clean = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
-        sp, su = ((sigmoid(x) / len(x)).astype(np.float32) for x in (p, u))
-        up = np.append(toxic.T @ (sp - 1 / len(p)), (sp - 1 / len(p)).sum()) * prior
+        clean = share @ np.logaddexp(0, u) - prior * (toxic_share @ np.logaddexp(0, p))
+        sp, su = ((sigmoid(x) * part).astype(np.float32) for x, part in ((p, toxic_share), (u, share)))
+        up = np.append(toxic.T @ (sp - toxic_share), (sp - toxic_share).sum()) * prior
         down = np.append(unlabelled.T @ su - prior * (toxic.T @ sp), su.sum() - prior * sp.sum())
         slope = (up + down if clean >= 0 else -down) + np.append(penalty * w, 0)
         first = 0.9 * first + 0.1 * slope
@@ -104,31 +108,49 @@ def fit_nonnegative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, pen
     return w, float(b)
 
 
+def highest_clean(scores: np.ndarray, share: np.ndarray, prior: float) -> float:
+    """The highest of ``scores`` that is clean if the top ``prior`` of all rows is toxic.
+
+    ``share`` is the part of the rows that each score stands for. Rows of one
+    score, copies or not, stay together: at the border they go where most of
+    them lie.
+    """
+    order = np.argsort(-scores, kind="stable")
+    ranked = scores[order]
+    first = np.flatnonzero(np.append(True, ranked[:-1] - ranked[1:] > 1e-5))    # more than rounding
+    parts = np.add.reduceat(share[order].astype(float), first)
+    middle = np.cumsum(parts) - parts / 2
+    return float(ranked[first[min(int(np.searchsorted(middle, prior, side="right")), len(first) - 1)]])
+
+
 def fit_toxicity(samples: DataFrame, prior: float) -> ToxicityModel:
     """Learn from ``samples`` (text, is_toxic), where those that are not toxic are unlabelled.
 
-    Copies count once. Without toxic examples nothing is toxic.
+    ``prior`` is the share of toxic rows, copies included. Each text is
+    therefore kept once, but with the weight of all its copies. Terms are
+    chosen by distinct texts. Without toxic examples nothing is toxic.
     """
-    samples = stored(samples.dropDuplicates(["text", "is_toxic"]), "toxicity-samples")
+    samples = stored(samples.groupBy("text", "is_toxic").agg(F.count("*").alias("copies")), "toxicity-samples")
     chosen = {t: i for i, t in enumerate(choose_terms(samples))}
 
     def present(texts):
         return [pa.array([[chosen[t] for t in terms(x.as_py()) if t in chosen] for x in texts],
                          pa.list_(pa.int32()))]
 
-    rows = add_columns(samples, "present array<int>", present, ["text"]).select("is_toxic", "present").collect()
+    rows = add_columns(samples, "present array<int>", present, ["text"]).select(
+        "is_toxic", "copies", "present").collect()
     def matrix(of_toxic):
-        own = [r.present for r in rows if r.is_toxic == of_toxic]
+        own = [r for r in rows if r.is_toxic == of_toxic]
         x = np.zeros((len(own), len(chosen)), dtype=np.float32)
-        for i, columns in enumerate(own):
-            x[i, columns] = 1
-        return x
-    toxic, rest = matrix(True), matrix(False)
+        for i, r in enumerate(own):
+            x[i, r.present] = 1
+        copies = np.array([r.copies for r in own], dtype=np.float32)
+        return x, copies / max(copies.sum(), 1)
+    (toxic, toxic_share), (rest, share) = matrix(True), matrix(False)
     if not len(toxic) or not len(rest):
         return ToxicityModel({}, -5.0)
-    w, bias = fit_nonnegative(toxic, rest, prior)
-    # Of the unlabelled texts, no more may count as toxic than the prior says.
-    limit = np.sort(rest @ w)[::-1][min(int(prior * len(rest)), len(rest) - 1)]
+    w, bias = fit_nonnegative(toxic, rest, toxic_share, share, prior)
+    limit = highest_clean(rest @ w, share, prior)
     bias = min(bias, float(np.log(CUT / (1 - CUT)) - limit - 1e-6))
     return ToxicityModel(dict(zip(chosen, w.tolist())), bias)
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from reelhouse.llm import quality_ranking, quality_rules, toxicity
 from reelhouse.llm.text_stats import text_counts
@@ -73,6 +74,22 @@ def test_toxicity_on_held_out_texts(spark):
         assert hits > 0.95 if bad else hits < 0.05
 
 
+@pytest.mark.parametrize("copied_is_bad", [False, True])
+def test_toxicity_where_a_third_of_the_rows_are_copies(spark, copied_is_bad):
+    rng = np.random.default_rng(6)
+    words = [f"word{i}" for i in range(300)]
+    make = lambda bad: " ".join([*rng.choice(words, 40), *(["vile", "nasty"] if bad else [])])
+    copied = make(copied_is_bad)
+    rows = [(i, copied, int(copied_is_bad)) if i % 3 == 0 else (i, make(i % 5 == 0), int(i % 5 == 0))
+            for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs, docs.where("doc_id % 7 < 3").select("doc_id", "toxic"))
+    known = {text: toxic for _, text, toxic in rows}
+    for bad in (1, 0):
+        hits = np.mean([model.score(t) >= toxicity.CUT for t, toxic in known.items() if toxic == bad])
+        assert hits > 0.95 if bad else hits < 0.05
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs):
     for labels in ([(1, 1), (4, 0)], []):
         table = spark.createDataFrame(labels, "doc_id long, toxic int")
