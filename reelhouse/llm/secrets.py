@@ -21,8 +21,9 @@ SHAPES = [
     ("access", r"AKIA[A-Z0-9]{16,}", 20, 0),
     ("hex", r"[0-9a-f]{24,}", 24, 0),
 ]
-#: Tokens that the models judge.
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+#: Tokens that the models judge, and their least length.
+TOKEN_LENGTH = 20
+TOKEN = rf"[A-Za-z0-9+/_=-]{{{TOKEN_LENGTH},}}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 WIDTH = len(ALPHABET) + 1    # 0 stands for any other character
 #: Documents that labelled strings are taken from, at most (about).
@@ -122,22 +123,36 @@ def labelled_strings(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
                                      .alias("string"), F.lit(False).alias("is_random"))))
 
 
+def _uncovered(token: Column) -> Column:
+    """The parts of the span ``token`` that no span of ``base_spans`` covers, if long enough to judge."""
+    none = F.array().cast(_SPAN)
+
+    def part(start, end):
+        span = F.struct(start.alias("start"), token["rank"].alias("rank"), token["kind"].alias("kind"), end.alias("end"))
+        return F.when(end - start >= TOKEN_LENGTH, F.array(span)).otherwise(none)
+
+    hits = F.filter("base_spans", lambda b: (b["start"] < token["end"]) & (token["start"] < b["end"]))
+    return F.aggregate(
+        hits, F.struct(token["start"].alias("at"), none.alias("out")),
+        lambda state, b: F.struct(F.greatest(state["at"], b["end"]).alias("at"),
+                                  F.concat(state["out"], part(state["at"], b["start"])).alias("out")),
+        lambda state: F.concat(state["out"], part(state["at"], token["end"])))
+
+
 def find_secrets(docs: DataFrame, ratios: list[float], least: float = LEAST_RATIO) -> DataFrame:
     """``docs`` with ``base_spans`` (known shapes) and ``secret_spans`` (with random tokens too).
 
-    Spans are (start, rank, kind, end) in order of start, then of kind. Random
-    tokens that overlap a known shape are left out. Null and empty texts have
+    Spans are (start, rank, kind, end) in order of start, then of kind. Of
+    a token that overlaps known shapes, the parts beside them are judged. Null and empty texts have
     no spans. Columns of these names are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     base = F.array_sort(F.concat(*[spans(text, kind, i, regex, length, group)
                                    for i, (kind, regex, length, group) in enumerate(SHAPES)]))
-    tokens = F.transform(spans(text, "random", len(SHAPES), TOKEN), lambda t: F.struct(
+    free = F.transform(F.flatten(F.transform("__tokens", _uncovered)), lambda t: F.struct(
         t.alias("span"), F.substring(text, t["start"] + 1, t["end"] - t["start"]).alias("string")))
-    free = F.filter("__tokens", lambda t: ~F.exists(
-        "base_spans", lambda b: (b["start"] < t["span"]["end"]) & (t["span"]["start"] < b["end"])))
     return (docs.drop("base_spans", "secret_spans")
-            .withColumn("base_spans", base).withColumn("__tokens", tokens)
+            .withColumn("base_spans", base).withColumn("__tokens", spans(text, "random", len(SHAPES), TOKEN))
             .withColumn("__tokens", free)
             .withColumn("__tokens", F.expr(f"filter(__tokens, t -> {randomness('t.string', ratios)} >= {least})"))
             .withColumn("secret_spans", F.array_sort(F.concat("base_spans", F.col("__tokens")["span"])))
