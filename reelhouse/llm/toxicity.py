@@ -81,7 +81,7 @@ def choose_terms(samples: DataFrame, most: int = FEATURES) -> list[str]:
 
 
 def fit_nonnegative(toxic: np.ndarray, unlabelled: np.ndarray, toxic_share: np.ndarray, share: np.ndarray,
-                    prior: float, penalty: float = 1e-3, rounds: int = 400,
+                    prior: float, penalty: float = 1e-3, rounds: int = 600,
                     rate: float = 0.05) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk, with the logistic loss.
 
