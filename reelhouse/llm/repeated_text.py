@@ -13,7 +13,8 @@ dozens of neighbouring strings. A bucket of one is unique and done. Members
 whose whole run has an equal are repeats and done. Only where runs of a bucket
 differ, at the edges of passages, are they refined: by stretches of 16
 strings first, then one by one. Buckets are groups of rows that Spark sorts
-and can spill; no task holds one whole.
+and can spill; no task holds one whole. Equal runs that a task meets in one
+batch of texts go to their bucket as one row, so copies do not swell it.
 
 Equal strings are recognised by two 64-bit identifiers.
 """
@@ -85,9 +86,37 @@ def anchored_runs(data: np.ndarray, inside: np.ndarray, length: int):
     return ids[inner][anchor], run, first, strings, anchor
 
 
+def _merged_repeats(runs: np.ndarray) -> np.ndarray:
+    """One row for each distinct run of a batch, and the others' strings in as few rows as they fill.
+
+    Rows are (text, bucket, run, first, strings, anchor, times). The others
+    are known to repeat, so each gets a bucket of its own that counts double.
+    """
+    order = np.lexsort((runs["run"], runs["bucket"]))
+    new = np.append(True, (runs["bucket"][order][1:] != runs["bucket"][order][:-1])
+                    | (runs["run"][order][1:] != runs["run"][order][:-1]))
+    starts = np.flatnonzero(new)
+    kept = runs[order[starts]]
+    kept["times"] = np.diff(np.append(starts, len(order)))
+    rest = runs[np.sort(order[~new])]
+    if not len(rest):
+        return kept
+    end = rest["first"] + rest["strings"]
+    starts = np.flatnonzero(np.append(True, (rest["text"][1:] != rest["text"][:-1]) | (rest["first"][1:] != end[:-1])))
+    known = rest[starts]
+    known["strings"] = np.add.reduceat(rest["strings"], starts)
+    known["times"] = 2
+    known["bucket"] = _mixed(known["bucket"] + known["text"].astype(np.uint64), known["first"].astype(np.uint64))
+    return np.concatenate([kept, known])
+
+
+_RUN = np.dtype([("text", "i8"), ("bucket", "u8"), ("run", "u8"), ("first", "i8"), ("strings", "i8"), ("anchor", "i4"),
+                 ("times", "i8")])
+
+
 def _first_buckets(keyed: DataFrame, length: int) -> DataFrame:
-    """Every run of every text: (__id, __hash, bucket, run, first, strings, anchor)."""
-    names = [*_KEY, "bucket", "run", "first", "strings", "anchor"]
+    """The runs of every text: (__id, __hash, bucket, run, first, strings, anchor, times)."""
+    names = [*_KEY, "bucket", "run", "first", "strings", "anchor", "times"]
 
     def find(batches):
         for batch in batches:
@@ -95,6 +124,7 @@ def _first_buckets(keyed: DataFrame, length: int) -> DataFrame:
             sizes = np.array([len(t.as_buffer()) if t.is_valid else 0 for t in texts], dtype=np.int64)
             data = np.frombuffer(b"".join(t.as_buffer() for t in texts if t.is_valid), dtype=np.uint8)
             ends = np.cumsum(sizes)
+            found = [np.empty(0, _RUN)]
             for at in range(0, len(data) - length + 1, _CHUNK):
                 part = data[at:at + _CHUNK + length - 1]
                 inside = np.ones(len(part) - length + 1, bool)
@@ -102,15 +132,22 @@ def _first_buckets(keyed: DataFrame, length: int) -> DataFrame:
                 for end in ends[np.searchsorted(ends, at, "right"):np.searchsorted(ends, at + len(part))] - at:
                     inside[max(0, end - length + 1):end] = False
                 bucket, run, first, strings, anchor = anchored_runs(part, inside, length)
+                runs = np.empty(len(first), _RUN)
                 text = np.searchsorted(ends, first + at, "right")
-                begin = at - (ends - sizes)[text]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text)), batch.column(1).take(pa.array(text)),
-                     pa.array(bucket.view(np.int64)), pa.array(run.view(np.int64)), pa.array(first + begin),
-                     pa.array(strings.astype(np.int32)), pa.array((anchor - first).astype(np.int32))], names)
+                for name, values in zip(_RUN.names, (text, bucket, run, first + at - (ends - sizes)[text], strings,
+                                                     anchor - first, 1)):
+                    runs[name] = values
+                found.append(runs)
+            if not sum(map(len, found)):
+                continue
+            runs = _merged_repeats(np.concatenate(found))
+            text = pa.array(runs["text"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(text), batch.column(1).take(text), pa.array(runs["bucket"].view(np.int64)),
+                 pa.array(runs["run"].view(np.int64)), *[pa.array(runs[c]) for c in names[4:]]], names)
 
     return keyed.select(*_KEY, F.col("text").cast("binary")).mapInArrow(
-        find, "__id long, __hash int, bucket long, run long, first long, strings int, anchor int")
+        find, "__id long, __hash int, bucket long, run long, first long, strings long, anchor int, times long")
 
 
 def _stretches(joined: DataFrame, length: int) -> DataFrame:
@@ -165,11 +202,11 @@ def _stretches(joined: DataFrame, length: int) -> DataFrame:
 
 
 def _refined(rows: DataFrame, bucket: list[str], run: str) -> DataFrame:
-    """``rows`` with the size of their ``bucket``, how many of it have an equal ``run``, and which of these is first."""
+    """``rows`` with the members of their ``bucket``, how many of these have an equal ``run``, and its place among them."""
     alike = Window.partitionBy(*bucket, run)
     return (rows.repartition(*bucket).withColumn("place", F.row_number().over(alike.orderBy(*_KEY, "first")))
-            .withColumn("alike", F.count("*").over(alike))
-            .withColumn("members", F.count("*").over(Window.partitionBy(*bucket))))
+            .withColumn("alike", F.sum("times").over(alike))
+            .withColumn("members", F.sum("times").over(Window.partitionBy(*bucket))))
 
 
 def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -190,14 +227,15 @@ def find_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     # Both joins read texts that are dealt out once: the plans of that step are equal.
     differing = runs.where("differs").groupBy(*_KEY).agg(
         F.collect_list(F.struct("bucket", "first", "strings", "anchor", "open")).alias("__runs"))
-    stretches = _refined(_stretches(keyed.join(differing, _KEY, "left"), length), ["bucket", "stretch", "core"], "run")
+    stretches = _refined(_stretches(keyed.join(differing, _KEY, "left"), length).withColumn("times", F.lit(1)),
+                         ["bucket", "stretch", "core"], "run")
     single = (stretches.where("alike < members and place = 1")
               .select(*_KEY, "bucket", "stretch", "core", "first", "open", F.posexplode("strings").alias("at", "string"))
               .withColumn("equal", F.count("*").over(Window.partitionBy("bucket", "stretch", "core", "string"))))
     found = (runs.where("not open").select(*_KEY, "first", "strings")
-             .unionByName(stretches.where("open and alike > 1").select(*_KEY, "first", F.size("strings").alias("strings")))
+             .unionByName(stretches.where("open and alike > 1").select(*_KEY, "first", F.size("strings").cast("long").alias("strings")))
              .unionByName(single.where("open and equal > 1").select(
-                 *_KEY, (F.col("first") + F.col("at")).alias("first"), F.lit(1).alias("strings"))))
+                 *_KEY, (F.col("first") + F.col("at")).alias("first"), F.lit(1).cast("long").alias("strings"))))
     spans = found.groupBy(*_KEY).agg(F.collect_list(F.struct("first", "strings")).alias("__found"))
 
     def merge(lists):

@@ -51,3 +51,5 @@ def test_spans_equal_a_plain_search(spark, monkeypatch, length, chunk):
 def test_kept_bytes_and_empty_table(spark):
     assert kept_bytes(b"0123456789", [{"start": 0, "end": 2}, {"start": 5, "end": 9}]) == b"2349"
     assert find_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+    short = find_repeats(spark.createDataFrame([(1, "short", "x", "x", "x")] * 2, SCHEMA)).collect()
+    assert [r.repeated_spans for r in short] == [[], []]
