@@ -26,7 +26,7 @@ from reelhouse.plans.warehouse import Warehouse
 from reelhouse.session import new_job_dir
 from reelhouse.sources.csv import read_listing_csv
 from reelhouse.sources.warehouse_tables import (WAREHOUSE_SCHEMAS, append, conform,
-                                                create_tables, drop_tables, table_counts)
+                                                create_tables, drop_tables, table_counts, table_rows)
 
 
 def stage_warehouse(wh: Warehouse, staging_dir: str) -> dict[str, DataFrame]:
@@ -39,19 +39,31 @@ def stage_warehouse(wh: Warehouse, staging_dir: str) -> dict[str, DataFrame]:
     return staged
 
 
-def full_refresh(spark: SparkSession, csv_path: str | list[str], database: str,
-                 staging_dir: str | None = None) -> DataFrame:
-    """Rebuild the warehouse in ``database`` from the listing CSV export.
+def reset_warehouse(raw: DataFrame, database: str, staging_dir: str | None = None) -> DataFrame:
+    """Replace the eight tables of ``database`` by those built from raw listings.
 
-    Returns one row per table with its row count after the load.
+    Earlier tables go with their data, whatever their columns; a missing one is
+    no error. Returns one row per table: table_name, dropped_rows and row_count.
     """
+    spark = raw.sparkSession
     staging_dir = staging_dir or new_job_dir(spark, "refresh-staging")
     clean = f"{staging_dir}/cleaned"
-    clean_listings(read_listing_csv(spark, csv_path)).write.mode("errorifexists").parquet(clean)
+    clean_listings(raw).write.mode("errorifexists").parquet(clean)
     staged = stage_warehouse(Warehouse(spark.read.parquet(clean)), staging_dir)
     assert_integrity(integrity_violations(staged))
+    before = table_rows(spark, database)
     drop_tables(spark, database)
     create_tables(spark, database)
     for table in WAREHOUSE_SCHEMAS:
         append(spark, staged[table], database, table)
-    return table_counts(spark, database)
+    dropped = spark.createDataFrame(list(before.items()), "table_name string, dropped_rows bigint")
+    return dropped.join(table_counts(spark, database), "table_name")
+
+
+def full_refresh(spark: SparkSession, csv_path: str | list[str], database: str,
+                 staging_dir: str | None = None) -> DataFrame:
+    """Rebuild the warehouse in ``database`` from the listing CSV export.
+
+    Returns one row per table with its row count after the load.
+    """
+    return reset_warehouse(read_listing_csv(spark, csv_path), database, staging_dir).drop("dropped_rows")

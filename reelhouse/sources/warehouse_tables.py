@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (FloatType, IntegerType, StringType, StructField,
                                StructType)
 
+#: Comment of the columns that must have a value, since the catalog forgets ``NOT NULL``.
+REQUIRED = "never null"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -60,7 +62,8 @@ def create_tables(spark: SparkSession, database: str,
     """Create the empty, typed warehouse tables (Parquet)."""
     for table, schema in schemas.items():
         cols = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString().upper()}{'' if f.nullable else ' NOT NULL'}"
+            f"`{f.name}` {f.dataType.simpleString().upper()}"
+            + ("" if f.nullable else f" NOT NULL COMMENT '{REQUIRED}'")
             for f in schema.fields)
         spark.sql(f"CREATE TABLE {qualified(database, table)} ({cols}) USING parquet")
 
@@ -71,6 +74,48 @@ def drop_tables(spark: SparkSession, database: str, tables=WAREHOUSE_SCHEMAS) ->
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
 
 
+def table_rows(spark: SparkSession, database: str, tables=WAREHOUSE_SCHEMAS) -> dict[str, int]:
+    """How many rows each table holds; 0 where there is none.
+
+    A table outside the database's own storage is an error: dropping it would
+    leave its files behind.
+    """
+    rows = {}
+    for table in tables:
+        name = qualified(database, table)
+        if not spark.catalog.tableExists(name):
+            rows[table] = 0
+            continue
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "MANAGED":
+            raise ValueError(f"cannot replace {name}: it is {kind.lower()}, so its data would stay")
+        rows[table] = spark.table(name).count()
+    return rows
+
+
+def describe_tables(spark: SparkSession, database: str, tables=WAREHOUSE_SCHEMAS) -> DataFrame:
+    """(table_name, position, column_name, type, required) of every column, as the catalog has it."""
+    rows = [(table, at, c.name, c.dataType, c.description == REQUIRED) for table in tables
+            for at, c in enumerate(spark.catalog.listColumns(qualified(database, table)), 1)]
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, type string, required boolean")
+
+
+def recreate_tables(spark: SparkSession, database: str,
+                    schemas: dict[str, StructType] = WAREHOUSE_SCHEMAS) -> DataFrame:
+    """Put empty tables in place of earlier ones, whatever columns these have.
+
+    Returns the new columns as :func:`describe_tables` does, and in
+    ``replaced_rows`` how many rows the table before held.
+    """
+    before = table_rows(spark, database, schemas)
+    drop_tables(spark, database, schemas)
+    create_tables(spark, database, schemas)
+    replaced = F.create_map(*[F.lit(x) for t, n in before.items() for x in (t, n)])
+    return describe_tables(spark, database, schemas).withColumn(
+        "replaced_rows", replaced[F.col("table_name")].cast("long"))
+
+
 def conform(df: DataFrame, schema: StructType, table: str = "table") -> DataFrame:
     """``df`` as the target's columns, by name, cast to the target types.
 

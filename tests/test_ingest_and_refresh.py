@@ -11,10 +11,10 @@ import pytest
 
 from reelhouse.plans.ingest import ingest_files, staged_rows
 from reelhouse.plans.listings import RAW_LISTING_COLUMNS
-from reelhouse.plans.refresh import full_refresh
+from reelhouse.plans.refresh import full_refresh, reset_warehouse
 from reelhouse.sources.parquet import listings, read_table
 from reelhouse.sources.warehouse_tables import (WAREHOUSE_SCHEMAS, append, create_database,
-                                                create_tables, qualified)
+                                                create_tables, qualified, recreate_tables)
 
 
 def _rows(df):
@@ -87,3 +87,39 @@ def test_append_matches_by_name_and_rejects_bad_ids(spark):
         with pytest.raises(ValueError):
             append(spark, spark.createDataFrame(bad, "name string, id bigint"), db, "genre")
     assert spark.table(qualified(db, "genre")).count() == 4
+
+
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names}
+
+
+def test_tables_of_another_shape_are_replaced_with_their_files(spark, small_dir):
+    db, folder = f"films_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="reset-")
+    create_database(spark, db, folder)
+    old = spark.createDataFrame([(1, "A", 2.5), (2, None, 0.5)], "id long, label string, extra double")
+    for table in ("title", "movie"):
+        old.write.partitionBy("label").saveAsTable(qualified(db, table))
+    before = _files(folder)
+    columns = {(r.table_name, r.column_name): r for r in recreate_tables(spark, db).collect()}
+    assert not before & _files(folder)
+    assert len(columns) == 21 and columns["movie", "rating"][1:] == (3, "rating", "float", False, 2)
+    assert {k for k, r in columns.items() if r.required} == {(t, "id") for t in ("title", "genre", "star", "director")}
+    assert spark.table(qualified(db, "title")).dtypes == [("id", "int"), ("name", "string")]
+
+    raw = listings(spark, small_dir).select(*RAW_LISTING_COLUMNS)
+    first = {r.table_name: r for r in reset_warehouse(raw, db).collect()}
+    snapshot = {t: _rows(spark.table(qualified(db, t))) for t in WAREHOUSE_SCHEMAS}
+    loaded = _files(folder)
+    again = {r.table_name: r for r in reset_warehouse(raw, db).collect()}
+    assert all(r.dropped_rows == 0 for r in first.values()) and not loaded & _files(folder)
+    assert all(r.dropped_rows == r.row_count == first[t].row_count for t, r in again.items())
+    assert {t: _rows(spark.table(qualified(db, t))) for t in WAREHOUSE_SCHEMAS} == snapshot
+
+
+def test_tables_stored_elsewhere_are_not_replaced(spark):
+    db, folder = f"films_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(prefix="reset-")
+    create_database(spark, db, os.path.join(folder, "db"))
+    spark.range(3).write.option("path", os.path.join(folder, "mine")).saveAsTable(qualified(db, "genre"))
+    with pytest.raises(ValueError, match="external"):
+        recreate_tables(spark, db)
+    assert spark.table(qualified(db, "genre")).count() == 3
