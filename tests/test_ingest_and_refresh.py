@@ -90,7 +90,7 @@ def test_append_matches_by_name_and_rejects_bad_ids(spark):
 
 
 def _files(folder):
-    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names}
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.startswith("part-")}
 
 
 def test_tables_of_another_shape_are_replaced_with_their_files(spark, small_dir):
