@@ -33,11 +33,36 @@ EVEN = 0.05
 #: Log-likelihood ratio per character pair from which a token counts as random.
 LEAST_RATIO = 0.5
 
-_SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
+#: Steps after which a scan starts a new list, so that long texts take no longer for each match.
+_CHUNK = 128
+_SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
 
-def spans(text: Column, kind: str, rank: int, regex: str, length: int = 0, group: int = 0) -> Column:
-    """Leftmost non-overlapping matches as (start, rank, kind, end), in code points.
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def scan(rows: Column, start: Column, step, item: str) -> Column:
+    """All items that ``step`` puts out, going through the array ``rows`` with a state.
+
+    ``step`` takes a struct of the state ``at`` and a short list ``out`` of
+    the SQL type ``item``, and a row, and returns such a struct.
+    """
+    none = F.array().cast(f"array<{item}>")
+
+    def through(state, chunk):
+        done = F.aggregate(chunk, F.struct(state["at"].alias("at"), none.alias("out")), step)
+        return _bound(done, lambda d: F.struct(d["at"].alias("at"), F.concat(state["outs"], F.array(d["out"])).alias("outs")))
+
+    chunks = _bound(rows, lambda r: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(r) - 1, F.lit(0)), F.lit(_CHUNK)), lambda i: F.slice(r, i + 1, _CHUNK)))
+    first = F.struct(start.alias("at"), F.array().cast(f"array<array<{item}>>").alias("outs"))
+    return F.flatten(F.aggregate(chunks, first, through)["outs"])
+
+
+def matches(text: Column, regex: str, length: int = 0, group: int = 0) -> Column:
+    """Leftmost non-overlapping matches as (start, end, string), in code points.
 
     Matches shorter than ``length``, or with a second group shorter than
     ``group``, are dropped after matching. What lies between matches gives
@@ -48,20 +73,26 @@ def spans(text: Column, kind: str, rank: int, regex: str, length: int = 0, group
     between = F.split(text, regex, -1)
     rows = F.transform(F.arrays_zip(found.alias("m"), second.alias("g"), between.alias("b")),
                        lambda x: F.struct(F.length(x["b"]).alias("gap"), F.length(x["m"]).alias("size"),
-                                          F.length(x["g"]).alias("part")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("out"))
+                                          F.length(x["g"]).alias("part"), x["m"].alias("string")))
 
     def step(state, row):
         begin = state["at"] + row["gap"]
         end = begin + F.coalesce(row["size"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                        end.alias("end"))
+        match = F.struct(begin.alias("start"), end.alias("end"), row["string"].alias("string"))
         good = (row["size"] >= length) & (row["part"] >= group)    # the last row has no match: null
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["out"], F.array(span)))
+        return F.struct(end.alias("at"), F.when(good, F.concat(state["out"], F.array(match)))
                         .otherwise(state["out"]).alias("out"))
 
-    return F.when(text.rlike(regex), F.aggregate(rows, start, step)["out"]).otherwise(
-        F.array().cast(_SPAN))
+    return F.when(text.rlike(regex), scan(rows, F.lit(0), step, _MATCH)).otherwise(F.array().cast(f"array<{_MATCH}>"))
+
+
+_MATCH = "struct<start:int,end:int,string:string>"
+
+
+def spans(text: Column, kind: str, rank: int, regex: str, length: int = 0, group: int = 0) -> Column:
+    """:func:`matches` as (start, rank, kind, end)."""
+    return F.transform(matches(text, regex, length, group), lambda m: F.struct(
+        m["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), m["end"].alias("end")))
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -123,20 +154,34 @@ def labelled_strings(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
                                      .alias("string"), F.lit(False).alias("is_random"))))
 
 
-def _uncovered(token: Column) -> Column:
-    """The parts of the span ``token`` that no span of ``base_spans`` covers, if long enough to judge."""
-    none = F.array().cast(_SPAN)
+def _uncovered(tokens: Column, covers: Column) -> Column:
+    """The parts of ``tokens`` that no span of ``covers`` touches, if long enough to judge.
 
-    def part(start, end):
-        span = F.struct(start.alias("start"), token["rank"].alias("rank"), token["kind"].alias("kind"), end.alias("end"))
-        return F.when(end - start >= TOKEN_LENGTH, F.array(span)).otherwise(none)
-
-    hits = F.filter("base_spans", lambda b: (b["start"] < token["end"]) & (token["start"] < b["end"]))
-    return F.aggregate(
-        hits, F.struct(token["start"].alias("at"), none.alias("out")),
-        lambda state, b: F.struct(F.greatest(state["at"], b["end"]).alias("at"),
-                                  F.concat(state["out"], part(state["at"], b["start"])).alias("out")),
-        lambda state: F.concat(state["out"], part(state["at"], token["end"])))
+    One pass over both in order of start. The state is the token at hand and
+    the place up to which it is dealt with; a last token past the end closes
+    the one before.
+    """
+    event = lambda start, is_token, end, string: F.struct(
+        start.alias("start"), F.lit(is_token).alias("token"), end.alias("end"), string.alias("string"))
+    last = F.lit(2**31 - 1)
+    events = F.array_sort(F.concat(
+        F.transform(covers, lambda c: event(c["start"], 0, c["end"], F.lit(""))),
+        F.transform(tokens, lambda t: event(t["start"], 1, t["end"], t["string"])),
+        F.array(event(last, 1, last, F.lit("")))))
+    at = lambda free, start, end, string: F.struct(
+        free.alias("free"), start.alias("start"), end.alias("end"), string.alias("string"))
+
+    def step(state, e):
+        now = state["at"]
+        stop = F.least(now["end"], e["start"])
+        part = F.struct(now["free"].alias("start"), stop.alias("end"), F.substring(
+            now["string"], now["free"] - now["start"] + 1, stop - now["free"]).alias("string"))
+        out = F.when(stop - now["free"] >= TOKEN_LENGTH, F.concat(state["out"], F.array(part))).otherwise(state["out"])
+        after = F.when(e["token"] == 1, at(F.greatest(now["free"], e["start"]), e["start"], e["end"], e["string"])).otherwise(
+            at(F.greatest(now["free"], e["end"]), now["start"], now["end"], now["string"]))
+        return F.struct(after.alias("at"), out.alias("out"))
+
+    return scan(events, at(F.lit(0), F.lit(0), F.lit(0), F.lit("")), step, _MATCH)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], least: float = LEAST_RATIO) -> DataFrame:
@@ -149,14 +194,13 @@ def find_secrets(docs: DataFrame, ratios: list[float], least: float = LEAST_RATI
     text = F.coalesce(F.col("text"), F.lit(""))
     base = F.array_sort(F.concat(*[spans(text, kind, i, regex, length, group)
                                    for i, (kind, regex, length, group) in enumerate(SHAPES)]))
-    free = F.transform(F.flatten(F.transform("__tokens", _uncovered)), lambda t: F.struct(
-        t.alias("span"), F.substring(text, t["start"] + 1, t["end"] - t["start"]).alias("string")))
+    found = F.transform("__tokens", lambda t: F.struct(
+        t["start"].alias("start"), F.lit(len(SHAPES)).alias("rank"), F.lit("random").alias("kind"), t["end"].alias("end")))
     return (docs.drop("base_spans", "secret_spans")
-            .withColumn("base_spans", base).withColumn("__tokens", spans(text, "random", len(SHAPES), TOKEN))
-            .withColumn("__tokens", free)
+            .withColumn("base_spans", base).withColumn("__tokens", matches(text, TOKEN))
+            .withColumn("__tokens", _uncovered(F.col("__tokens"), F.col("base_spans")))
             .withColumn("__tokens", F.expr(f"filter(__tokens, t -> {randomness('t.string', ratios)} >= {least})"))
-            .withColumn("secret_spans", F.array_sort(F.concat("base_spans", F.col("__tokens")["span"])))
-            .drop("__tokens"))
+            .withColumn("secret_spans", F.array_sort(F.concat("base_spans", found))).drop("__tokens"))
 
 
 def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
