@@ -91,7 +91,7 @@ def run_resumable_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     job = new_job_dir(spark, "staging")
     return ingest_files(spark, listings(spark, base_dir),
                         read_table(spark, base_dir, "scrape_files"),
-                        f"{job}/rows", f"{job}/progress", files_per_batch=8)
+                        f"{job}/rows", f"{job}/progress")
 
 
 RESUMABLE_FILE_INGEST_SQL = """

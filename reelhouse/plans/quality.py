@@ -19,7 +19,7 @@ from reelhouse.plans.listings import MAX_NULL_PCT, RAW_LISTING_COLUMNS
 from reelhouse.plans.warehouse import BRIDGE_TABLES, MEMBER_COLUMNS, listings_warehouse
 from reelhouse.session import new_job_dir
 from reelhouse.sources.parquet import listings, read_table
-from reelhouse.sources.warehouse_tables import WAREHOUSE_SCHEMAS
+from reelhouse.sources.warehouse_tables import WAREHOUSE_SCHEMAS, create_database
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -136,14 +136,29 @@ def validate_listings(raw: DataFrame, max_null_pct: float = MAX_NULL_PCT) -> Dat
 
 
 def quarantine(validated: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write failing rows (reason, source_file and raw values) to ``path``.
+    """Write all rows to the new folder ``path``, failing ones apart, in one pass.
 
-    Returns the stored quarantine table and the 'ok' rows to load.
+    Returns the quarantine table (reason, source_file and raw values) and the
+    stored 'ok' rows, which a load may take.
     """
-    failing = validated.where(F.col("reason") != "ok")
-    failing.write.mode("errorifexists").parquet(path)
-    stored = validated.sparkSession.read.parquet(path)
-    return stored, validated.where(F.col("reason") == "ok").drop("reason")
+    passed = F.when(F.col("reason") == "ok", "passed").otherwise("quarantine")
+    validated.withColumn("__part", passed).write.mode("errorifexists").partitionBy("__part").parquet(path)
+    read = validated.sparkSession.read.schema(validated.schema.add("__part", "string")).parquet(path)
+    return (read.where("__part = 'quarantine'").drop("__part"),
+            read.where("__part = 'passed'").drop("__part", "reason"))
+
+
+def load_valid_listings(raw: DataFrame, database: str, quarantine_dir: str) -> DataFrame:
+    """Reload the warehouse in ``database`` from the rows that pass, and quarantine the others.
+
+    Returns how many rows there are for each reason, 'ok' included.
+    """
+    from reelhouse.plans.refresh import reset_warehouse
+
+    failing, passed = quarantine(validate_listings(raw), quarantine_dir)
+    reset_warehouse(passed.select(*RAW_LISTING_COLUMNS), database)
+    return failing.select("reason").unionByName(passed.select(F.lit("ok").alias("reason"))).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("rows"))
 
 
 def integrity_violations(warehouse: dict[str, DataFrame]) -> DataFrame:
@@ -231,13 +246,11 @@ def run_file_row_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def run_validate_and_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows per first failing reason; failing rows go to a quarantine table."""
-    validated = validate_listings(listings(spark, base_dir))
-    stored, ok = quarantine(validated, new_job_dir(spark, "quarantine"))
-    failing = stored.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-    passed = ok.agg(F.count(F.lit(1)).alias("rows")).where("rows > 0").select(
-        F.lit("ok").alias("reason"), "rows")
-    return failing.unionByName(passed)
+    """Rows per first failing reason; failing rows are quarantined, the others loaded into a new database."""
+    job = new_job_dir(spark, "validated")
+    database = "films_" + job[-12:]
+    create_database(spark, database, f"{job}/warehouse")
+    return load_valid_listings(listings(spark, base_dir), database, f"{job}/rows")
 
 
 def run_warehouse_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:

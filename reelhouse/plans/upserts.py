@@ -287,14 +287,17 @@ SELECT (SELECT coalesce(max(movie_id), 0) FROM known_movies)
 MOVIE_FACT_UPSERT_SQL = _movie_fact_upsert_sql()
 
 
-def loaded_until(tables: dict[str, DataFrame]) -> int | None:
-    """When the newest file of the last load was received, in microseconds since 1970.
+def new_files(files: DataFrame, previous: dict[str, DataFrame]) -> DataFrame:
+    """Deliveries that no load has taken yet, by the log of loaded paths.
 
-    Tables without a record of loads tell by the ``loaded_at`` of titles and movies.
+    The tables of a warehouse without such a log tell by their newest
+    ``loaded_at`` which files came before it.
     """
-    marks = ([tables["loads"].agg(F.max(F.unix_micros("loaded_until")))] if "loads" in tables else
-             [tables[t].agg(F.max(F.unix_micros("loaded_at"))) for t in ("title", "movie")])
-    return max((m for m in (mark.first()[0] for mark in marks) if m is not None), default=None)
+    if "loads" in previous:
+        return files.join(previous["loads"].select("path"), "path", "left_anti")
+    marks = [previous[t].agg(F.max(F.unix_micros("loaded_at"))).first()[0] for t in ("title", "movie")]
+    since = max((m for m in marks if m is not None), default=None)
+    return files if since is None else files.where(F.unix_micros("received_at") > since)
 
 
 def _bridge(source: DataFrame, movies: DataFrame, titles: DataFrame, member: str,
@@ -328,7 +331,7 @@ def loaded_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def incremental_load(rows: DataFrame, files: DataFrame, previous: dict[str, DataFrame],
                      target_dir: str) -> DataFrame:
-    """Load the listing rows of files received since the last load.
+    """Load the listing rows of files that no earlier load has taken, however late they were logged.
 
     ``previous`` holds the tables title, person, genre and movie, and those
     that :func:`loaded_tables` reads where an earlier load wrote them. Every
@@ -336,9 +339,7 @@ def incremental_load(rows: DataFrame, files: DataFrame, previous: dict[str, Data
     Existing ids and links stay. All tables are written below the new folder
     ``target_dir``; returned are each table's rows and how many were added.
     """
-    since = loaded_until(previous)
-    fresh = files if since is None else files.where(F.unix_micros("received_at") > since)
-    paths = fresh.select(F.col("path").alias("source_file")).distinct()
+    paths = new_files(files, previous).select(F.col("path").alias("source_file")).distinct()
     source = store(cleaned_values(rows.join(paths, "source_file", "left_semi")), f"{target_dir}/rows")
     new = {"title": store(upsert_titles(previous["title"], source), f"{target_dir}/title"),
            "person": store(upsert_people(previous["person"], source), f"{target_dir}/person"),
@@ -350,8 +351,10 @@ def incremental_load(rows: DataFrame, files: DataFrame, previous: dict[str, Data
         if name in previous:
             links = links.unionByName(previous[name]).distinct()
         new[name] = store(links, f"{target_dir}/{name}")
-    until = F.coalesce(F.max(F.unix_micros("received_at")), F.lit(since).cast("long"))
-    store(fresh.agg(F.timestamp_micros(until).alias("loaded_until")), f"{target_dir}/loads")
+    loaded = files.select("path")
+    if "loads" in previous:
+        loaded = loaded.unionByName(previous["loads"])
+    store(loaded.distinct(), f"{target_dir}/loads")
     counts = []
     for name, table in new.items():
         total = table.count()

@@ -10,13 +10,13 @@ commits each micro-batch exactly once.
 * :func:`start_dedup_stream` - drop exact repeats of whole raw rows, with
   state bounded by a watermark on ``scraped_at``.
 * :func:`start_genre_day_counts` - rows per (UTC day, genre) with a
-  watermark; each micro-batch writes the counts it changed, so the newest
-  version of a (day, genre) row is its count so far, final once the day's
-  window has closed.
+  watermark; a day's counts are appended once, when its window closes. Days
+  still open are read from the stream's state.
 
 Repeat detection keys rows by a SHA-256 digest of their values (as JSON,
 so NULLs and field boundaries stay distinct). The state then holds 32
-bytes per distinct row instead of whole synopses.
+bytes per distinct row instead of whole synopses, and lies on disk (RocksDB),
+since a row must be remembered for ever.
 """
 
 from __future__ import annotations
@@ -32,11 +32,13 @@ from reelhouse.functions.text import genre_list
 from reelhouse.plans.listings import parse_listing_values
 
 LATE_ALLOWANCE = "14 days"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def row_digest(columns: Sequence[str]) -> Column:
     """SHA-256 of the named values; equal rows (NULL equal to NULL) collide."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
 
 
 def read_listing_stream(spark: SparkSession, source_dir: str, schema: StructType,
@@ -80,9 +82,11 @@ def genre_day_counts(stream: DataFrame, delay: str = LATE_ALLOWANCE) -> DataFram
                  .select("scraped_at", F.explode(F.array_distinct(genre_list("genre"))).alias("genre")))
     counts = (per_genre.withWatermark("scraped_at", delay)
               .groupBy(F.window("scraped_at", "1 day"), "genre").count())
-    day = F.date_from_unix_date(
-        F.floor(F.unix_micros(F.col("window.start")) / F.lit(86_400_000_000)).cast("int"))
-    return counts.select(day.alias("day"), "genre", F.col("count").alias("rows"))
+    return counts.select(_utc_day("window.start").alias("day"), "genre", F.col("count").alias("rows"))
+
+
+def _utc_day(instant: str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
 
 
 def start_append(df: DataFrame, sink_dir: str, checkpoint_dir: str,
@@ -92,7 +96,16 @@ def start_append(df: DataFrame, sink_dir: str, checkpoint_dir: str,
               .option("checkpointLocation", checkpoint_dir).option("path", sink_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # A stream takes its settings from the session when it starts.
+    conf, earlier = df.sparkSession.conf, df.sparkSession.conf.get(_STATE_STORE, None)
+    conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if earlier is None:
+            conf.unset(_STATE_STORE)
+        else:
+            conf.set(_STATE_STORE, earlier)
 
 
 def start_clean_stream(spark: SparkSession, source_dir: str, schema: StructType,
@@ -117,28 +130,14 @@ def start_genre_day_counts(spark: SparkSession, source_dir: str, schema: StructT
                            sink_dir: str, checkpoint_dir: str,
                            files_per_batch: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
-    """Start the daily genre counts; each batch writes its changed counts.
-
-    Every micro-batch overwrites its own ``batch_id`` partition of
-    ``sink_dir``, so a retried batch replaces its earlier attempt. Read the
-    result with :func:`latest_genre_day_counts`.
-    """
+    """Start the daily genre counts; a day is appended to ``sink_dir`` when its window closes."""
     stream = read_listing_stream(spark, source_dir, schema, files_per_batch)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(sink_dir))
-
-    writer = (genre_day_counts(stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_append(genre_day_counts(stream), sink_dir, checkpoint_dir, available_now)
 
 
-def latest_genre_day_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The newest count of each (day, genre) written by the counting stream."""
-    versions = spark.read.parquet(sink_dir)
-    newest = F.max(F.struct("batch_id", "rows")).alias("__v")
-    return versions.groupBy("day", "genre").agg(newest).select("day", "genre", "__v.rows")
+def current_genre_day_counts(spark: SparkSession, sink_dir: str, checkpoint_dir: str) -> DataFrame:
+    """All counts of a stopped counting stream: closed days from its sink, open ones from its state."""
+    closed = spark.read.schema("day date, genre string, rows long").parquet(sink_dir)
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    return closed.unionByName(state.select(
+        _utc_day("key.window.start").alias("day"), "key.genre", F.col("value.count").alias("rows")))

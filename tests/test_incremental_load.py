@@ -17,7 +17,8 @@ from reelhouse.sources.parquet import listings, read_table
 from reelhouse.sources.warehouse_tables import WAREHOUSE_SCHEMAS, replace_table
 
 
-def test_two_loads_in_a_row(spark, small_dir):
+@pytest.mark.parametrize("received", ["2030-01-01", "2024-02-01"])
+def test_each_file_is_loaded_once_whenever_it_came(spark, small_dir, received):
     work = tempfile.mkdtemp(prefix="incremental-")
     known = {"title": "known_titles", "person": "known_people", "genre": "known_genres", "movie": "known_movies"}
     previous = {t: read_table(spark, small_dir, k) for t, k in known.items()}
@@ -32,7 +33,7 @@ def test_two_loads_in_a_row(spark, small_dir):
     late = title.unionByName(title.withColumn("movies", F.lit("Entirely New"))).withColumns(
         {c: F.lit(None).cast("string") for c in ("rating", "votes", "runtime", "year_text")}
         | {"source_file": F.lit("late.csv"), "genre": F.lit("Drama")})
-    delivery = files.limit(1).withColumns({"path": F.lit("late.csv"), "received_at": F.lit("2030-01-01").cast("timestamp")})
+    delivery = files.limit(1).withColumns({"path": F.lit("late.csv"), "received_at": F.lit(received).cast("timestamp")})
     added = {r.table_name: r.added for r in incremental_load(
         rows.unionByName(late), files.unionByName(delivery), second, f"{work}/third").collect()}
     third = loaded_tables(spark, f"{work}/third")

@@ -11,6 +11,7 @@ import pytest
 
 from reelhouse.plans.ingest import ingest_files, staged_rows
 from reelhouse.plans.listings import RAW_LISTING_COLUMNS
+from reelhouse.plans.quality import load_valid_listings
 from reelhouse.plans.refresh import full_refresh, reset_warehouse
 from reelhouse.sources.parquet import listings, read_table
 from reelhouse.sources.warehouse_tables import (WAREHOUSE_SCHEMAS, append, create_database,
@@ -123,3 +124,18 @@ def test_tables_stored_elsewhere_are_not_replaced(spark):
     with pytest.raises(ValueError, match="external"):
         recreate_tables(spark, db)
     assert spark.table(qualified(db, "genre")).count() == 3
+
+
+def test_only_valid_rows_are_loaded(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="valid-")
+    db = f"films_{uuid.uuid4().hex[:8]}"
+    create_database(spark, db, os.path.join(work, "db"))
+    raw = listings(spark, small_dir)
+    counts = {r.reason: r.rows for r in load_valid_listings(raw, db, f"{work}/rows").collect()}
+    stored = spark.read.parquet(f"{work}/rows/__part=quarantine")
+    assert sum(counts.values()) == raw.count() and {"reason", "source_file"} <= set(stored.columns)
+    assert {r.reason: r["count"] for r in stored.groupBy("reason").count().collect()} | {"ok": counts["ok"]} == counts
+    loaded = spark.table(qualified(db, "movie"))
+    passed = spark.read.parquet(f"{work}/rows/__part=passed")
+    assert loaded.count() == passed.count() == counts["ok"]
+    assert loaded.where("rating is null or votes is null or start_year is null").count() == 0

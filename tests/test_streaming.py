@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.profile import count_nulls, sparse_columns
@@ -57,5 +58,31 @@ def test_dedup_stream_keeps_each_row_once(spark, small_dir):
     got = _rows(spark.read.parquet(sink))
     assert max(got.values()) == 1
     assert set(got) <= set(_rows(table.distinct()))
-    # Rows whose copies all arrive within the late allowance are all present.
-    assert len(got) >= 0.9 * table.distinct().count()
+    # Only rows over 14 days older than one before them may be missing.
+    latest = F.max("scraped_at").over(Window.orderBy(F.monotonically_increasing_id()).rowsBetween(
+        Window.unboundedPreceding, -1))
+    due = table.withColumn("__latest", latest).where(
+        "__latest is null or scraped_at >= __latest - interval 14 days").drop("__latest")
+    assert set(_rows(due)) <= set(got)
+
+
+def test_each_day_is_counted_once(spark):
+    """Late rows count until their day is closed; a restart between deliveries changes nothing."""
+    deliveries = [
+        [("Drama, Noir", "2024-01-01 10:00"), ("Drama, Drama", "2024-01-01 23:59"), (None, "2024-01-01 12:00")],
+        [("Drama", "2024-01-10 00:00"), ("Noir", "2024-01-01 01:00")],      # nine days late
+        [("Drama", "2024-02-20 00:00")],                                    # closes the days of January
+        [("Drama", "2024-01-01 05:00"), ("Noir", "2024-02-19 00:00")],      # the first comes too late
+    ]
+    work = tempfile.mkdtemp(prefix="genre-days-")
+    source, sink, ck = (os.path.join(work, p) for p in ("in", "sink", "ck"))
+    closed = []
+    for rows in deliveries:
+        df = spark.createDataFrame(rows, "genre string, t string").select("genre", F.col("t").cast("timestamp").alias("scraped_at"))
+        df.coalesce(1).write.mode("append").parquet(source)
+        S.start_genre_day_counts(spark, source, df.schema, sink, ck, 1).awaitTermination()
+        closed.append(spark.read.schema("day date, genre string, rows long").parquet(sink).count())
+    assert closed == [0, 0, 3, 3]
+    found = [(str(r.day), r.genre, r.rows) for r in S.current_genre_day_counts(spark, sink, ck).collect()]
+    assert sorted(found) == [("2024-01-01", "Drama", 2), ("2024-01-01", "Noir", 2), ("2024-01-10", "Drama", 1),
+                             ("2024-02-19", "Noir", 1), ("2024-02-20", "Drama", 1)]
