@@ -123,7 +123,7 @@ def run_votes_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over a ``listings`` view.
-def _scrapes_sql() -> str:
+def scrapes_sql() -> str:
     from reelhouse.plans.value_parsing import parse_float_sql, parse_int_sql
 
     return f"""scrapes AS (
@@ -135,7 +135,7 @@ def _scrapes_sql() -> str:
 
 
 LATEST_LISTING_SNAPSHOT_SQL = f"""
-WITH {_scrapes_sql()}
+WITH {scrapes_sql()}
 SELECT title, year_text, one_line, scrapes, scraped_at, rating, votes FROM (
     SELECT *, count(*) OVER w AS scrapes,
            row_number() OVER (PARTITION BY title, year_text, one_line
@@ -145,7 +145,7 @@ SELECT title, year_text, one_line, scrapes, scraped_at, rating, votes FROM (
 WHERE rn = 1"""
 
 LISTING_HISTORY_SCD2_SQL = f"""
-WITH {_scrapes_sql()},
+WITH {scrapes_sql()},
 ordered AS (
     SELECT *, lag(rating) OVER w AS pr, lag(votes) OVER w AS pv, row_number() OVER w AS rn
     FROM scrapes
@@ -162,7 +162,7 @@ WINDOW w AS (PARTITION BY title, year_text, one_line
              ORDER BY scraped_at NULLS FIRST, votes NULLS FIRST, rating NULLS FIRST)"""
 
 VOTES_GROWTH_SQL = f"""
-WITH {_scrapes_sql()},
+WITH {scrapes_sql()},
 g AS (
     SELECT title, year_text, one_line, min(scraped_at) AS first_at, max(scraped_at) AS last_at
     FROM scrapes WHERE votes IS NOT NULL GROUP BY ALL HAVING min(scraped_at) < max(scraped_at)),
