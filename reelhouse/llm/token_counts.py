@@ -268,7 +268,10 @@ def _cut(text: str, at: int, step: int) -> int | None:
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``docs`` with ``n_tokens``, the length of each text's encoding; such a column is replaced."""
+    """``docs`` with ``n_tokens``, the length of each text's encoding; such a column is replaced.
+
+    A null or empty text has no tokens. Repeated rows stay and count alike.
+    """
     made: list[TokenCounter] = []
 
     def compute(texts: Iterable) -> list[pa.Array]:

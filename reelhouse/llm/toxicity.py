@@ -173,7 +173,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score`` from 0 (clean) to 1; a column of that name is replaced.
 
-    Only the text counts. A null text scores as an empty one.
+    Only the text counts, so repeated rows stay and tie. A null text scores as an empty one.
     """
     def compute(texts):
         return [pa.array([model.score(t.as_py()) for t in texts], pa.float64())]
