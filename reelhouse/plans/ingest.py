@@ -4,23 +4,25 @@ Files are loaded in delivery order: by their earliest ``received_at`` in
 the delivery log, then by path; files the log does not know come last, by
 path. Every file gets a dense ``load_order``.
 
-Progress is committed per batch of files (one file per batch by default):
+Files are small and many, so consecutive ones are written together, about
+``BATCH_ROWS`` rows at once:
 
-1. the batch's rows are written into the staging table's ``load_order``
-   partitions with dynamic partition overwrite, so writing a batch again
-   replaces exactly those partitions;
-2. the batch's files are then appended to a progress log (one small
-   Parquet file per batch).
+1. the rows of each file are written into its own ``load_order`` partition
+   of the staging table with dynamic partition overwrite, so writing a file
+   again replaces exactly its partition;
+2. every file written is then entered in the progress log.
 
 A run skips every file in the progress log. A stop between steps 1 and 2
-just means the batch is written again on resume, replacing its own
-partitions, so no row is lost or repeated. Each batch is one Spark job
-over the rows of its files; the driver only handles the file list.
+just means those files are written again on resume, replacing their own
+partitions, so no row is lost or repeated. The driver only handles the file
+list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -29,6 +31,8 @@ from reelhouse.session import new_job_dir
 from reelhouse.sources.parquet import listings, read_table
 
 PROGRESS_SCHEMA = "path string, rows bigint, load_order int"
+#: Rows written at once, about; a larger file is written alone.
+BATCH_ROWS = 2_000_000
 
 
 def load_plan(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -50,11 +54,26 @@ def _committed(spark: SparkSession, progress_dir: str) -> DataFrame:
         return spark.createDataFrame([], PROGRESS_SCHEMA)
 
 
+def _batches(files: list[Row], files_per_batch: int | None) -> Iterator[list[Row]]:
+    """Consecutive files: ``files_per_batch`` each, or else up to ``BATCH_ROWS`` rows."""
+    batch, rows = [], 0
+    for file in files:
+        full = len(batch) == files_per_batch if files_per_batch else rows + file["rows"] > BATCH_ROWS
+        if batch and full:
+            yield batch
+            batch, rows = [], 0
+        batch.append(file)
+        rows += file["rows"]
+    if batch:
+        yield batch
+
+
 def ingest_files(spark: SparkSession, rows: DataFrame, files: DataFrame, staging_dir: str,
-                 progress_dir: str, files_per_batch: int = 1,
+                 progress_dir: str, files_per_batch: int | None = 1,
                  max_batches: int | None = None) -> DataFrame:
     """Load every not-yet-committed file; returns the progress log.
 
+    ``files_per_batch`` files are written at once; with None, as many as have about ``BATCH_ROWS`` rows.
     ``max_batches`` stops the run early (as a stop would); calling again
     with the same folders resumes.
     """
@@ -63,21 +82,19 @@ def ingest_files(spark: SparkSession, rows: DataFrame, files: DataFrame, staging
     last = done.agg(F.max("load_order")).first()[0] or 0
     new = rows.join(done.select(F.col("path").alias("source_file")), "source_file", "left_anti")
     plan = load_plan(new, files).withColumn("load_order", (F.col("load_order") + last).cast("int"))
-    pending = [(r["path"], r["load_order"]) for r in plan.orderBy("load_order").collect()]
-    batches = [pending[i:i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
-    for n, batch in enumerate(batches):
+    for n, batch in enumerate(_batches(plan.orderBy("load_order").collect(), files_per_batch)):
         if max_batches is not None and n >= max_batches:
             break
-        # The path filter reaches the Parquet scan, so a batch reads only the
-        # row groups of its own files.
-        paths = [p for p, _ in batch]
-        order = F.create_map(*[F.lit(x) for p, o in batch for x in (p, o)])
-        (rows.where(F.col("source_file").isin(paths))
-         .withColumn("load_order", F.element_at(order, F.col("source_file")).cast("int"))
+        # The range of paths reaches the Parquet scan, so a batch reads only
+        # the row groups that may hold its files.
+        paths = [f["path"] for f in batch]
+        chosen = plan.where(F.col("load_order").between(batch[0]["load_order"], batch[-1]["load_order"]))
+        (rows.where(F.col("source_file").between(min(paths), max(paths)))
+         .join(chosen.select(F.col("path").alias("source_file"), "load_order"), "source_file")
+         .select(*rows.columns, "load_order").hint("rebalance", F.col("load_order"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_order").parquet(staging_dir))
-        committed = plan.where(F.col("path").isin(paths))
-        committed.coalesce(1).write.mode("append").parquet(progress_dir)
+        chosen.coalesce(1).write.mode("append").parquet(progress_dir)
     return _committed(spark, progress_dir)
 
 
@@ -91,7 +108,7 @@ def run_resumable_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     job = new_job_dir(spark, "staging")
     return ingest_files(spark, listings(spark, base_dir),
                         read_table(spark, base_dir, "scrape_files"),
-                        f"{job}/rows", f"{job}/progress")
+                        f"{job}/rows", f"{job}/progress", files_per_batch=None)
 
 
 RESUMABLE_FILE_INGEST_SQL = """

@@ -49,6 +49,18 @@ def test_late_delivery_keeps_loaded_rows(spark):
     assert _rows(staged_rows(spark, staging).select(*more.columns)) == _rows(more)
 
 
+def test_small_files_are_written_together_and_resume(spark, monkeypatch):
+    monkeypatch.setattr("reelhouse.plans.ingest.BATCH_ROWS", 4)
+    rows = spark.createDataFrame([(f"m{i}", f) for i, f in enumerate("abbcddddddeefg")], "movies string, source_file string")
+    files = spark.createDataFrame([(f, i) for i, f in enumerate("gfedcba")], "path string, received_at int")
+    work = tempfile.mkdtemp(prefix="ingest-")
+    staging, progress = os.path.join(work, "rows"), os.path.join(work, "progress")
+    load = lambda **stop: ingest_files(spark, rows, files, staging, progress, files_per_batch=None, **stop)
+    assert {r.path: r.rows for r in load(max_batches=1).collect()} == {"g": 1, "f": 1, "e": 2}
+    assert {r.path: r.load_order for r in load(max_batches=2).collect()} == {f: i for i, f in enumerate("gfedcba", 1)}
+    assert _rows(staged_rows(spark, staging).select(*rows.columns)) == _rows(rows)
+
+
 def _write_csv(df, path):
     (df.write.option("header", "true").option("quoteAll", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
