@@ -93,3 +93,12 @@ def test_pagerank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0)
     for i in adj:
         assert got[i] == pytest.approx(rank[i - 1], rel=1e-4)
+
+
+def test_ranks_of_a_large_ring_settle_at_once(spark):
+    # Every node of a ring has the same rank, so one round proves it, however many nodes there are.
+    n = 3000
+    nodes, e = _graph(spark, n + 1, [(i, i % n + 1) for i in range(1, n + 1)])
+    got = {r.node: r.rank for r in pagerank(nodes, e, max_rounds=1).collect()}
+    alone = 0.15 / (n + 1 - 0.85)
+    assert got[n + 1] == pytest.approx(alone) and got[1] == got[n] == pytest.approx((1 - alone) / n)
