@@ -10,6 +10,8 @@ one number per round (the convergence test).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +33,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     the smallest label among itself and its neighbours, then the label of
     that label. Labels only shrink and always name a node of the same
     component, so at the fixpoint every node holds its component's minimum.
+    Nodes without edges take no part in the rounds.
     """
     shared_dir(nodes.sparkSession)
     arcs = _arcs(edges)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    linked = arcs.select(F.col("src").alias("node")).distinct()
+    labels = nodes.join(linked, "node", "left_semi").select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         seen = (arcs.join(labels, arcs["src"] == labels["node"])
                 .groupBy(arcs["dst"].alias("node")).agg(F.min("label").alias("__nb")))
@@ -48,7 +52,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
                    .where(F.col("label") != F.col("__old")).limit(1).count())
         labels = jumped
         if not changed:
-            return labels.select("node", F.col("label").alias("component"))
+            return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
@@ -57,22 +61,28 @@ def hop_distances(nodes: DataFrame, edges: DataFrame, source: DataFrame,
     """(node, hops): fewest edges from any node in ``source`` (one column ``node``).
 
     Breadth-first search: each round expands the frontier one hop and keeps
-    nodes not reached before. Unreachable nodes are absent.
+    nodes not reached before. As edges have no direction, only the last two
+    rounds can have reached them. Unreachable nodes are absent.
     """
     shared_dir(nodes.sparkSession)
     arcs = _arcs(edges)
     reached = (source.join(nodes, "node", "left_semi")
                .select("node", F.lit(0).alias("hops")).distinct().checkpoint(eager=True))
-    frontier = reached
+    before, frontier, steps = reached.limit(0), reached, []
     for depth in range(1, max_rounds + 1):
         step = (frontier.join(arcs, frontier["node"] == arcs["src"])
                 .select(arcs["dst"].alias("node")).distinct()
-                .join(reached, "node", "left_anti")
+                .join(before.unionByName(frontier).select("node"), "node", "left_anti")
                 .select("node", F.lit(depth).alias("hops")).checkpoint(eager=True))
-        if step.limit(1).count() == 0:
+        found = step.limit(1).count()
+        if found:
+            steps.append(step)
+        if not found or len(steps) == 20:
+            reached = reduce(DataFrame.unionByName, steps, reached).checkpoint(eager=True)
+            steps = []
+        if not found:
             return reached
-        reached = reached.unionByName(step).checkpoint(eager=True)
-        frontier = step
+        before, frontier = frontier, step
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
