@@ -54,6 +54,21 @@ def test_ranking_orders_and_cuts():
     assert ((score >= 0) & (score <= 1)).all()
 
 
+def test_every_labelled_document_counts(spark, monkeypatch):
+    # Made-up texts: shouting ones are poor. In several blocks the fit is as good as in one.
+    monkeypatch.setattr(quality_ranking, "BLOCK_ROWS", 100)
+    rows = [(i, " ".join(("LOUD" if i % 4 == 0 and k % 2 else "calm") + str((i * k) % 37) for k in range(30 + i % 7)), int(i % 4 != 0))
+            for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    seen, fit = [], quality_ranking.fit_blocks
+    monkeypatch.setattr(quality_ranking, "fit_blocks", lambda summed, width: seen.append(
+        summed(lambda x, good: np.array([len(x), good.sum(), 1]))) or fit(summed, width))
+    model = quality_ranking.learn_ranking(docs, docs.select("doc_id", "quality"))
+    assert seen[0].tolist() == [600, 450, 4]
+    scored = quality_ranking.score_quality(docs, model).collect()
+    assert all((r.score >= quality_ranking.CUT) == bool(r.quality) for r in scored)
+
+
 def test_scores_of_odd_rows_and_few_labels(spark, odd_docs):
     for labels, expected in (([(1, 1), (2, None)], True), ([], None), ([(1, 0)], False)):
         table = spark.createDataFrame(labels, "doc_id long, quality int")
