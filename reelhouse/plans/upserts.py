@@ -300,19 +300,22 @@ def new_files(files: DataFrame, previous: dict[str, DataFrame]) -> DataFrame:
     return files if since is None else files.where(F.unix_micros("received_at") > since)
 
 
-def _bridge(source: DataFrame, movies: DataFrame, titles: DataFrame, member: str,
-            dim: DataFrame, dim_id: str, out_id: str) -> DataFrame:
-    """Distinct (movie_id, member id) pairs for the scraped rows of ``source``."""
+def _movie_members(source: DataFrame, movies: DataFrame, titles: DataFrame) -> DataFrame:
+    """The movie of each scraped row of ``source``, with the row's member lists."""
     title_ids = (titles.where(F.col("name").isNotNull()).groupBy("name")
                  .agg(F.min("id").alias("title_id")))
     keyed = source.join(title_ids, source["movies"] == title_ids["name"], "inner")
     m = movies.select(F.col("movie_id"), F.col("title_id").alias("__title_id"),
                       F.col("start_year").alias("__start_year"),
                       F.col("one_line").alias("__one_line"))
-    with_movie = keyed.join(m, _identity_eq(keyed, m), "inner")
+    return keyed.join(m, _identity_eq(keyed, m), "inner").select("movie_id", "genre", "star", "director").distinct()
+
+
+def _bridge(members: DataFrame, member: str, dim: DataFrame, dim_id: str, out_id: str) -> DataFrame:
+    """Distinct (movie_id, member id) pairs of the movies' member lists."""
     names = dim.groupBy(F.col("name").alias("__name")).agg(F.min(dim_id).alias(out_id))
-    members = with_movie.select("movie_id", F.explode(F.array_distinct(member)).alias("__name"))
-    return members.join(names, "__name", "inner").select("movie_id", out_id).distinct()
+    listed = members.select("movie_id", F.explode(F.array_distinct(member)).alias("__name"))
+    return listed.join(names, "__name", "inner").select("movie_id", out_id).distinct()
 
 
 #: Bridge tables of the incremental load: list column, dimension, its id and role, and the id stored.
@@ -345,9 +348,10 @@ def incremental_load(rows: DataFrame, files: DataFrame, previous: dict[str, Data
            "person": store(upsert_people(previous["person"], source), f"{target_dir}/person"),
            "genre": store(upsert_genres(previous["genre"], source), f"{target_dir}/genre")}
     new["movie"] = store(upsert_movies(previous["movie"], source, new["title"]), f"{target_dir}/movie")
+    members = store(_movie_members(source, new["movie"], new["title"]), f"{target_dir}/members")
     for name, (member, dimension, key, role, out_id) in _BRIDGES.items():
         dim = new[dimension] if role is None else new[dimension].where(F.col("role") == role)
-        links = _bridge(source, new["movie"], new["title"], member, dim, key, out_id)
+        links = _bridge(members, member, dim, key, out_id)
         if name in previous:
             links = links.unionByName(previous[name]).distinct()
         new[name] = store(links, f"{target_dir}/{name}")
